@@ -1,0 +1,57 @@
+"""Heavy hitters in one pass, with a Misra-Gries summary per task.
+
+Each task counts its own values and keeps only counts above its (c+1)-th
+largest count, minus that count: a summary of at most ``c`` entries that
+under-counts any value by at most n_task / (c + 1).  Summaries are merged by
+key (they are mergeable by addition), so the long tail of rare values never
+crosses the shuffle and the total error stays within N / (c + 1).
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logscope.workers import ship_with_tasks
+
+
+def _summaries(column: str, counters: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        total = 0
+        for pdf in batches:
+            vc = pdf[column].value_counts(dropna=False)
+            total += int(vc.sum())
+            for key, n in vc.items():
+                counts[key] = counts.get(key, 0) + int(n)
+        if not total:
+            return
+        ordered = sorted(counts.values(), reverse=True)
+        cut = ordered[counters] if len(ordered) > counters else 0
+        keys = [k for k, n in counts.items() if n > cut]
+        yield pd.DataFrame({"value": [None if pd.isna(k) else k for k in keys],
+                            "count": [counts[k] - cut for k in keys],
+                            "is_total": [False] * len(keys)})
+        yield pd.DataFrame({"value": [None], "count": [total], "is_total": [True]})
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Values whose frequency may reach ``support`` of all rows, with estimates.
+
+    Every value with frequency >= support * N is returned; any value returned
+    has frequency >= (support - error) * N; each ``estimate`` lies within
+    error * N below the true count.  Output columns: ``<column>``, ``estimate``.
+    """
+    ship_with_tasks()
+    counters = int(1 / error)
+    sketch = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summaries(column, counters), "value string, count long, is_total boolean")
+    merged = sketch.groupBy("is_total", "value").agg(F.sum("count").alias("estimate"))
+    threshold = (merged.filter(F.col("is_total"))
+                 .select(((F.lit(support) - F.lit(error)) * F.sum("estimate")).alias("t")))
+    return (merged.filter(~F.col("is_total") & (F.col("estimate") >= threshold.scalar()))
+            .select(F.col("value").alias(column), F.col("estimate").cast("long")))
