@@ -146,7 +146,8 @@ def fit_scaled_clusters(spark: SparkSession, data_dir: str, k: int = km.DEFAULT_
         *[F.col(c).cast("double").alias(c) for c in km.FEATURES])
     vectors = VectorAssembler(inputCols=list(km.FEATURES), outputCol="raw").transform(doubles)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vectors)
-    mean, std = list(scaler.mean), [s if s > 0 else 1.0 for s in scaler.std]
+    mean = [float(m) for m in scaler.mean]
+    std = [float(s) if s > 0 else 1.0 for s in scaler.std]
     scaled = scaler.transform(vectors).select("features").persist()
     try:
         if scaled.isEmpty():
@@ -163,7 +164,7 @@ def fit_scaled_clusters(spark: SparkSession, data_dir: str, k: int = km.DEFAULT_
     counts = (scored.groupBy("prediction")
               .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("distance") > limit).alias("anomalies")))
     original = spark.createDataFrame(
-        [(i, *[c * s + m for c, m, s in zip(centre, mean, std)]) for i, *centre in centres],
+        [(i, *[float(c * s + m) for c, m, s in zip(centre, mean, std)]) for i, *centre in centres],
         "cluster int, status double, bytes double, responseTime double")
     return original.join(counts.withColumnRenamed("prediction", "cluster"), "cluster", "left") \
         .fillna(0, ["records", "anomalies"])
