@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logscope.operators import parse
 from logscope.operators.codec import encode_messages as encode
 from logscope.operators.detect import threshold_anomalies
+from logscope.plans.sqltext import ANOMALY_SQL, PARSED_LINES_SQL
 from logscope.sources.tables import read_table
 
 
@@ -58,3 +59,39 @@ def rejection_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.try_element_at(segments, F.lit(3)).alias("server"), "reason")
             .groupBy("file_date", "server", "reason")
             .agg(F.count(F.lit(1)).alias("rejected")))
+
+
+# Reference SQL (DuckDB over the landed tables) for the jobs above.
+_ACCEPTED = "matched AND status_i IS NOT NULL AND bytes_i IS NOT NULL AND rt_i IS NOT NULL"
+_RECORD_SQL = ("m.ipAddress AS ipAddress, m.dateTime AS dateTime, m.request AS request, "
+               "m.endpoint AS endpoint, m.protocol AS protocol, status_i AS status, bytes_i AS bytes, "
+               "m.referrer AS referrer, replace(replace(m.agent, '\" \"', ''), '\"', '') AS userAgent, "
+               "rt_i AS responseTime")
+
+PARSE_ACCESS_LOGS_SQL = f"""
+SELECT file, line_no, {_RECORD_SQL}
+FROM ({PARSED_LINES_SQL}) WHERE {_ACCEPTED}
+"""
+
+REJECTED_LINES_SQL = f"""
+SELECT file, line_no, value, CASE WHEN matched THEN 'overflow' ELSE 'format' END AS reason
+FROM ({PARSED_LINES_SQL}) WHERE NOT ({_ACCEPTED})
+"""
+
+DETECT_LOG_ANOMALIES_SQL = f"""
+SELECT * FROM ({PARSE_ACCESS_LOGS_SQL}) WHERE {ANOMALY_SQL}
+"""
+
+PARSE_QUALITY_BY_FILE_SQL = f"""
+SELECT file, count(*) AS lines,
+       count(*) FILTER (WHERE {_ACCEPTED}) AS parsed,
+       count(*) FILTER (WHERE NOT ({_ACCEPTED})) AS rejected,
+       count(*) FILTER (WHERE matched AND NOT ({_ACCEPTED})) AS overflow
+FROM ({PARSED_LINES_SQL}) GROUP BY file
+"""
+
+REJECTION_REASONS_DAILY_SQL = f"""
+SELECT TRY_CAST(try_strptime(split_part(file, '/', 2), '%Y-%m-%d') AS DATE) AS file_date,
+       NULLIF(split_part(file, '/', 3), '') AS server, reason, count(*) AS rejected
+FROM ({REJECTED_LINES_SQL}) GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logscope.operators import documents as docs
 from logscope.operators.codec import as_topic_messages
 from logscope.operators.detect import threshold_anomalies as flag
+from logscope.plans.sqltext import ANOMALY_SQL, event_time_sql, wall_clock_sql
 from logscope.session import job_folder
 from logscope.sinks import outbox, store
 from logscope.sinks.messages import publish_to_folder, read_message_folder, write_bulk_text
@@ -141,3 +142,39 @@ def drop_anomaly_store(spark: SparkSession, data_dir: str, name: str = "serveran
     existed = store.drop_anomaly_store(spark, name)
     return spark.createDataFrame([(name, existed, documents, spark.catalog.tableExists(name))],
                                  "table string, existed boolean, documents long, exists_now boolean")
+
+
+# Reference SQL (DuckDB over the landed tables) for the jobs above.
+THRESHOLD_ANOMALIES_SQL = f"SELECT * FROM access_records WHERE {ANOMALY_SQL}"
+
+WITH_LOG_TIME_SQL = f"""
+SELECT record_id, {wall_clock_sql()} AS logDateTime, {event_time_sql()} AS eventTime FROM access_records
+"""
+
+ANOMALY_DOCUMENTS_SQL = f"""
+SELECT record_id, ipAddress, {wall_clock_sql()} AS logDateTime, TIMESTAMP '{DEFAULT_INGEST_TIME}' AS timeStamp,
+       request, endpoint, protocol, status, bytes, referrer, userAgent, responseTime
+FROM access_records WHERE {ANOMALY_SQL}
+"""
+
+RENDER_ALERTS_SQL = f"""
+SELECT record_id, 'Anomaly Detected' AS subject,
+       'An anomaly has been detected: '
+       || 'IP Address: ' || coalesce(ipAddress, 'null') || chr(10)
+       || 'Time Stamp: ' || coalesce(dateTime, 'null') || chr(10)
+       || 'Request: ' || coalesce(request, 'null') || chr(10)
+       || 'Endpoint: ' || coalesce(endpoint, 'null') || chr(10)
+       || 'Protocol: ' || coalesce(protocol, 'null') || chr(10)
+       || 'Status: ' || coalesce(CAST(status AS VARCHAR), 'null') || chr(10)
+       || 'Bytes: ' || coalesce(CAST(bytes AS VARCHAR), 'null') || chr(10)
+       || 'Referrer: ' || coalesce(referrer, 'null') || chr(10)
+       || 'User Agent: ' || coalesce(userAgent, 'null') || chr(10)
+       || 'Response Time: ' || coalesce(CAST(responseTime AS VARCHAR), 'null') || chr(10) || chr(10) AS body
+FROM access_records WHERE {ANOMALY_SQL}
+"""
+
+FIND_ANOMALIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY logDateTime ASC NULLS LAST, record_id) AS INTEGER) AS rank, *
+FROM ({ANOMALY_DOCUMENTS_SQL}) WHERE ipAddress = '198.51.100.23'
+ORDER BY logDateTime ASC NULLS LAST, record_id LIMIT 10
+"""

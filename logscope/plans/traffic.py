@@ -14,6 +14,7 @@ from logscope.functions.logtime import utc_day, utc_floor
 from logscope.operators import traffic as tr
 from logscope.operators.detect import anomaly_flag, over_size, over_time
 from logscope.operators.heavy_hitters import heavy_hitters
+from logscope.plans.sqltext import ANOMALY_SQL, event_time_sql
 from logscope.sources.tables import read_table
 
 
@@ -189,3 +190,123 @@ def client_request_bursts(spark: SparkSession, data_dir: str, threshold: int = 2
             .groupBy("ipAddress", "minute_start")
             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 400).alias("errors"))
             .filter(F.col("requests") >= threshold))
+
+
+# Reference SQL (DuckDB over the landed tables) for the jobs above.
+_TIMED = f"(SELECT *, {event_time_sql()} AS et FROM access_records) AS t WHERE et IS NOT NULL"
+_METRICS = f"""count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS errors_4xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors_5xx,
+       count(*) FILTER (WHERE {ANOMALY_SQL}) AS anomalies,
+       avg(responseTime) AS mean_response_time"""
+_HOUR = "date_trunc('hour', et)"
+
+
+def _hourly_sql(by: str = "") -> str:
+    keys = f", {by}" if by else ""
+    return f"""
+SELECT {_HOUR} AS window_start, {_HOUR} + INTERVAL 1 HOUR AS window_end{keys}, {_METRICS},
+       quantile_cont(responseTime, 0.95) AS p95_response_time
+FROM {_TIMED} GROUP BY ALL
+"""
+
+
+TRAFFIC_METRICS_SQL = _hourly_sql()
+TRAFFIC_BY_ENDPOINT_SQL = _hourly_sql("endpoint")
+TRAFFIC_BY_METHOD_SQL = _hourly_sql("request")
+TRAFFIC_BY_SERVER_SQL = _hourly_sql("server")
+
+TRAFFIC_BY_STATUS_SQL = f"""
+SELECT {_HOUR} AS window_start, {_HOUR} + INTERVAL 1 HOUR AS window_end, status,
+       count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM {_TIMED} GROUP BY ALL
+"""
+
+TRAFFIC_SLIDING_WINDOWS_SQL = f"""
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, count(*) AS requests,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE {ANOMALY_SQL}) AS anomalies, avg(responseTime) AS mean_response_time
+FROM (SELECT *, time_bucket(INTERVAL 15 MINUTE, et) - k * INTERVAL 15 MINUTE AS ws
+      FROM {_TIMED.replace(' AS t WHERE et IS NOT NULL', ' AS t, range(4) AS r(k) WHERE et IS NOT NULL')})
+GROUP BY ws
+"""
+
+TRAFFIC_BY_CLIENT_SQL = f"""
+SELECT CAST(et AS DATE) AS day, ipAddress, count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS errors_4xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors_5xx,
+       count(*) FILTER (WHERE {ANOMALY_SQL}) AS anomalies
+FROM {_TIMED} GROUP BY ALL
+"""
+
+SERVER_HEALTH_DAILY_SQL = f"""
+SELECT server, CAST(et AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors_5xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_rate,
+       quantile_cont(responseTime, 0.95) AS p95_response_time,
+       count(*) FILTER (WHERE {ANOMALY_SQL}) AS anomalies
+FROM {_TIMED} GROUP BY ALL
+"""
+
+ANOMALY_COUNTS_HOURLY_SQL = f"""
+SELECT {_HOUR} AS window_start, count(*) AS anomalies,
+       count(*) FILTER (WHERE bytes > 100000 AND coalesce(responseTime <= 100000, true)) AS size_only,
+       count(*) FILTER (WHERE responseTime > 100000 AND coalesce(bytes <= 100000, true)) AS time_only,
+       count(*) FILTER (WHERE bytes > 100000 AND responseTime > 100000) AS both
+FROM {_TIMED} AND {ANOMALY_SQL} GROUP BY ALL
+"""
+
+ANOMALY_RATE_BY_ENDPOINT_SQL = f"""
+SELECT endpoint, count(*) AS requests, count(*) FILTER (WHERE {ANOMALY_SQL}) AS anomalies,
+       count(*) FILTER (WHERE {ANOMALY_SQL}) / count(*) AS rate
+FROM access_records GROUP BY endpoint
+"""
+
+TOP_ENDPOINTS_DAILY_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, endpoint, requests FROM (
+  SELECT day, endpoint, requests,
+         row_number() OVER (PARTITION BY day ORDER BY requests DESC, endpoint) AS rank
+  FROM (SELECT CAST(et AS DATE) AS day, endpoint, count(*) AS requests FROM {_TIMED} GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+TOP_CLIENTS_BY_BYTES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, ipAddress) AS INTEGER) AS rank, ipAddress, bytes, requests
+FROM (SELECT ipAddress, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, count(*) AS requests
+      FROM access_records GROUP BY ipAddress)
+ORDER BY bytes DESC, ipAddress LIMIT 20
+"""
+
+SLOWEST_REQUESTS_SQL = """
+SELECT endpoint, CAST(rank AS INTEGER) AS rank, record_id, server, dateTime, responseTime, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY endpoint ORDER BY responseTime DESC, record_id) AS rank
+  FROM access_records WHERE responseTime IS NOT NULL)
+WHERE rank <= 5
+"""
+
+RESPONSE_TIME_PERCENTILES_SQL = f"""
+SELECT CAST(et AS DATE) AS day, endpoint, count(*) AS requests,
+       quantile_cont(responseTime, 0.5) AS p50, quantile_cont(responseTime, 0.95) AS p95,
+       quantile_cont(responseTime, 0.99) AS p99
+FROM {_TIMED} AND responseTime IS NOT NULL GROUP BY ALL
+"""
+
+DISTINCT_CLIENTS_DAILY_SQL = f"""
+SELECT CAST(et AS DATE) AS day, count(*) AS requests, count(DISTINCT ipAddress) AS clients
+FROM {_TIMED} GROUP BY ALL
+"""
+
+REFERRER_HOSTS_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, host, requests FROM (
+  SELECT day, host, requests, row_number() OVER (PARTITION BY day ORDER BY requests DESC, host) AS rank
+  FROM (SELECT CAST(et AS DATE) AS day, lower(regexp_extract(referrer, '^.*?://([^/:]*)', 1)) AS host,
+               count(*) AS requests
+        FROM {_TIMED} AND strpos(referrer, '://') > 0 GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+CLIENT_REQUEST_BURSTS_SQL = f"""
+SELECT ipAddress, date_trunc('minute', et) AS minute_start, count(*) AS requests,
+       count(*) FILTER (WHERE status >= 400) AS errors
+FROM {_TIMED} GROUP BY ALL HAVING count(*) >= 20
+"""
