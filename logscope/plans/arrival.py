@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.logtime import event_instant, seconds_between, utc_day
 from logscope.operators.traffic import exact_percentiles
+from logscope.plans.sqltext import event_time_sql
 from logscope.sources.tables import read_table
 
 
@@ -34,3 +35,23 @@ def arrival_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return (counts.join(pct, "day", "left")
             .select("day", "records", "unreadable", "p50_lag", "p99_lag", "max_lag",
                     "late"))
+
+
+# Reference SQL (DuckDB over the landed tables) for the jobs above.
+_LAGGED = f"""
+SELECT *, (epoch_us(CAST(ingested_at AS TIMESTAMP)) - epoch_us(et)) / 1000000.0 AS lag
+FROM (SELECT *, {event_time_sql()} AS et FROM access_records)
+"""
+
+LATE_RECORDS_SQL = f"""
+SELECT record_id, server, et AS event_time, CAST(ingested_at AS TIMESTAMP) AS ingested_at, lag AS lag_seconds
+FROM ({_LAGGED}) WHERE lag > 3600
+"""
+
+ARRIVAL_LAG_DAILY_SQL = f"""
+SELECT CAST(CAST(ingested_at AS TIMESTAMP) AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE et IS NULL) AS unreadable,
+       quantile_cont(lag, 0.5) AS p50_lag, quantile_cont(lag, 0.99) AS p99_lag, max(lag) AS max_lag,
+       count(*) FILTER (WHERE lag > 3600) AS late
+FROM ({_LAGGED}) GROUP BY 1
+"""

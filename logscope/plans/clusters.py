@@ -168,3 +168,57 @@ def fit_scaled_clusters(spark: SparkSession, data_dir: str, k: int = km.DEFAULT_
         "cluster int, status double, bytes double, responseTime double")
     return original.join(counts.withColumnRenamed("prediction", "cluster"), "cluster", "left") \
         .fillna(0, ["records", "anomalies"])
+
+
+# Reference SQL (DuckDB over the landed tables) for the jobs above.  The oracle
+# pairs every record with every centroid; fine for a test, not for a job.
+def _sq(a: str, b: str) -> str:
+    return f"(CAST(r.{a} AS DOUBLE) - c.{b}) * (CAST(r.{a} AS DOUBLE) - c.{b})"
+
+
+_NEAREST_SQL = f"""
+SELECT r.record_id, CAST(arg_min(c.cluster, ({_sq('status', 'status')} + {_sq('bytes', 'bytes')}
+         + {_sq('responseTime', 'responseTime')}, c.cluster)) AS INTEGER) AS prediction,
+       min({_sq('status', 'status')} + {_sq('bytes', 'bytes')} + {_sq('responseTime', 'responseTime')}) AS distance
+FROM access_records r, (SELECT * FROM model_centroids WHERE model_id = '{DEFAULT_MODEL}') c
+WHERE r.bytes IS NOT NULL AND r.responseTime IS NOT NULL
+GROUP BY r.record_id
+"""
+
+ASSEMBLE_FEATURES_SQL = """
+SELECT record_id, [CAST(status AS DOUBLE), CAST(bytes AS DOUBLE), CAST(responseTime AS DOUBLE)] AS features
+FROM access_records WHERE bytes IS NOT NULL AND responseTime IS NOT NULL
+"""
+
+ASSIGN_CLUSTERS_SQL = f"SELECT record_id, prediction FROM ({_NEAREST_SQL})"
+
+CENTROID_DISTANCE_SQL = _NEAREST_SQL
+
+CLUSTER_ANOMALIES_SQL = f"""
+SELECT a.record_id, ipAddress, dateTime, request, endpoint, protocol, status, bytes, referrer, userAgent,
+       responseTime, prediction, distance
+FROM access_records a JOIN ({_NEAREST_SQL}) n ON n.record_id = a.record_id WHERE distance > 100000
+"""
+
+SCORED_RECORDS_SQL = f"""
+SELECT a.*, n.prediction, n.distance FROM access_records a LEFT JOIN ({_NEAREST_SQL}) n ON n.record_id = a.record_id
+"""
+
+BATCH_COUNTS_SQL = f"""
+SELECT date_trunc('second', CAST(ingested_at AS TIMESTAMP)) AS batch_start, count(distance) AS scored,
+       count(*) FILTER (WHERE distance > 100000) AS anomalies
+FROM ({SCORED_RECORDS_SQL}) GROUP BY 1
+"""
+
+CLUSTER_PROFILES_SQL = f"""
+SELECT prediction, count(*) AS records, avg(CAST(status AS DOUBLE)) AS mean_status,
+       avg(CAST(bytes AS DOUBLE)) AS mean_bytes, avg(CAST(responseTime AS DOUBLE)) AS mean_response_time,
+       count(*) FILTER (WHERE distance > 100000) AS anomalies, max(distance) AS max_distance
+FROM ({SCORED_RECORDS_SQL}) WHERE prediction IS NOT NULL GROUP BY 1
+"""
+
+DETECTOR_AGREEMENT_SQL = f"""
+SELECT coalesce(bytes > 100000 OR responseTime > 100000, false) AS threshold_flag,
+       distance > 100000 AS cluster_flag, count(*) AS records
+FROM ({SCORED_RECORDS_SQL}) WHERE prediction IS NOT NULL GROUP BY 1, 2
+"""

@@ -111,3 +111,51 @@ def late_messages(spark: SparkSession, data_dir: str, delay_hours: float = 6.0)
     return (seen.withColumn("lateness_seconds", lateness)
             .filter(F.col("lateness_seconds") > delay_hours * 3600)
             .select("partition", "offset", "timestamp", "event_time", "lateness_seconds"))
+
+
+# Reference SQL (DuckDB over the landed tables) for the jobs above.
+DEDUPE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", any_value(timestamp) AS timestamp, any_value(key) AS key,
+       any_value(value) AS value
+FROM log_messages GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM log_messages GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM log_messages))
+WHERE nxt > "offset" + 1
+"""
+
+READ_MESSAGES_SQL = """
+SELECT DISTINCT "partition", "offset", timestamp, value FROM log_messages WHERE topic = 'logs'
+"""
+
+_TEXT_OK = " AND ".join(f"json_type(value, '$.{k}') = 'VARCHAR'" for k in
+                        ["ipAddress", "dateTime", "request", "endpoint", "protocol", "referrer", "userAgent"])
+_INT_OK = " AND ".join(f"json_type(value, '$.{k}') IN ('UBIGINT', 'BIGINT') "
+                       f"AND TRY_CAST(json_extract(value, '$.{k}') AS INTEGER) IS NOT NULL"
+                       for k in ["status", "bytes", "responseTime"])
+_VALIDITY = (f"(coalesce(json_valid(value), false) AND starts_with(trim(value), '{{') "
+             f"AND json_type(value) = 'OBJECT' AND coalesce({_TEXT_OK} AND {_INT_OK}, false))")
+
+DECODE_MESSAGES_SQL = f"""
+SELECT "partition", "offset", timestamp,
+       json_extract_string(value, '$.ipAddress') AS ipAddress, json_extract_string(value, '$.dateTime') AS dateTime,
+       json_extract_string(value, '$.request') AS request, json_extract_string(value, '$.endpoint') AS endpoint,
+       json_extract_string(value, '$.protocol') AS protocol,
+       CAST(json_extract(value, '$.status') AS INTEGER) AS status,
+       CAST(json_extract(value, '$.bytes') AS INTEGER) AS bytes,
+       json_extract_string(value, '$.referrer') AS referrer, json_extract_string(value, '$.userAgent') AS userAgent,
+       CAST(json_extract(value, '$.responseTime') AS INTEGER) AS responseTime
+FROM ({READ_MESSAGES_SQL}) WHERE {_VALIDITY}
+"""
+
+REJECTED_MESSAGE_KEYS_SQL = f"""
+SELECT "partition", "offset", value FROM ({READ_MESSAGES_SQL}) WHERE NOT {_VALIDITY}
+"""
