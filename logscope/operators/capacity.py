@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from logscope.functions.logtime import (hour_of_day, iso_weekday, month_start, utc_day, utc_hour,
                                         week_start)
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
+
+def _one_hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def hourly_counts(timed: DataFrame, by: tuple[str, ...] = (), time_col: str = "eventTime") -> DataFrame:
@@ -34,7 +36,7 @@ def filled_series(hourly: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     lo = hourly.select(F.min("window_start")).scalar()
     hi = hourly.select(F.max("window_start")).scalar()
     base = hourly.select(*by).distinct() if by else hourly.agg(F.count(F.lit(1)).alias("_rows"))
-    grid = base.select(*by, F.explode(F.sequence(lo, hi, _HOUR)).alias("window_start"))
+    grid = base.select(*by, F.explode(F.sequence(lo, hi, _one_hour())).alias("window_start"))
     on = ["window_start", *by]
     return (grid.join(hourly.select(*on, "requests"), on, "left")
             .select(*by, "window_start",
@@ -107,7 +109,7 @@ def weekly_profile(hourly: DataFrame) -> DataFrame:
                       F.max(utc_day(F.col("window_start"))).alias("d1"))
     first = F.timestamp_seconds(F.unix_date(F.col("d0")).cast("long") * 86400)
     last = F.timestamp_seconds(F.unix_date(F.col("d1")).cast("long") * 86400 + 23 * 3600)
-    grid = days.select(F.explode(F.sequence(first, last, _HOUR)).alias("window_start"))
+    grid = days.select(F.explode(F.sequence(first, last, _one_hour())).alias("window_start"))
     filled = (grid.join(hourly.select("window_start", "requests"), "window_start", "left")
               .withColumn("requests", F.coalesce(F.col("requests"), F.lit(0))))
     return (filled.groupBy(iso_weekday(utc_day(F.col("window_start"))).alias("weekday"),
