@@ -49,18 +49,27 @@ def _vectors(records: DataFrame) -> DataFrame:
 
 
 def fit_kmeans(records: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
-               max_iter: int = 100, tol: float = 1e-6) -> KMeansModel | None:
+               max_iter: int = 100, tol: float = 1e-6, restarts: int = 4) -> KMeansModel | None:
     """Fit k-means on the complete records, or return None when there are none.
 
-    The features are persisted for the iterations (memory, then disk) and
-    released afterwards.  Lloyd iterations run until no centroid moves more than
-    ``tol`` or ``max_iter`` is reached.
+    k-means|| initialisation can settle in a local optimum (two true clusters
+    sharing a centroid), so the fit is run from ``restarts`` seeds (``seed``,
+    ``seed + 1``, ...) and the model with the lowest cost is kept.  The features
+    are persisted for the iterations (memory, then disk) and released
+    afterwards.  Lloyd iterations run until no centroid moves more than ``tol``
+    or ``max_iter`` is reached.
     """
     vectors = _vectors(records).persist()
     try:
         if vectors.isEmpty():
             return None
-        return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
+        best = None
+        for attempt in range(max(1, restarts)):
+            model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=tol, initSteps=5,
+                           featuresCol="features").fit(vectors)
+            if best is None or model.summary.trainingCost < best.summary.trainingCost:
+                best = model
+        return best
     finally:
         vectors.unpersist()
 
