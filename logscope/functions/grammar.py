@@ -35,8 +35,9 @@ REASON_OVERFLOW = "overflow"
 def parsed_line_columns(value: Column, pattern: str = ACCESS_LINE_PATTERN) -> dict[str, Column]:
     """Expressions for the ten record fields plus ``accepted`` and ``reason``.
 
-    ``reason`` is null for accepted lines, 'overflow' when the pattern matches but
-    an integer group does not fit 32 bits, and 'format' otherwise.
+    The fields are meaningful only where ``accepted`` holds (filter on it
+    first).  ``reason`` is null for accepted lines, 'overflow' when the pattern
+    matches but an integer group does not fit 32 bits, and 'format' otherwise.
     """
     packed = F.regexp_replace(value, pattern, _PACKED)
     # A match rewrites the line (the separator follows the address, where the
@@ -56,21 +57,17 @@ def parsed_line_columns(value: Column, pattern: str = ACCESS_LINE_PATTERN) -> di
     reason = (F.when(accepted, F.lit(None).cast("string"))
               .when(matched, F.lit(REASON_OVERFLOW))
               .otherwise(F.lit(REASON_FORMAT)))
-
-    def on(c: Column) -> Column:
-        return F.when(accepted, c)
-
     return {
-        "ipAddress": on(part(0)),
-        "dateTime": on(part(1)),
-        "request": on(part(2)),
-        "endpoint": on(part(3)),
-        "protocol": on(part(4)),
-        "status": on(status),
-        "bytes": on(size),
-        "referrer": on(part(7)),
-        "userAgent": on(agent),
-        "responseTime": on(rtime),
+        "ipAddress": part(0),
+        "dateTime": part(1),
+        "request": part(2),
+        "endpoint": part(3),
+        "protocol": part(4),
+        "status": status,
+        "bytes": size,
+        "referrer": part(7),
+        "userAgent": agent,
+        "responseTime": rtime,
         "accepted": accepted,
         "reason": reason,
     }

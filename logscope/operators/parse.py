@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscope.functions.gate import select_where
 from logscope.functions.grammar import ACCESS_LINE_PATTERN, parsed_line_columns
 from logscope.schema import RECORD_COLUMNS
 
@@ -28,9 +29,9 @@ def classify_lines(lines: DataFrame, value_col: str = "value",
 def parse_access_logs(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no"),
                       pattern: str = ACCESS_LINE_PATTERN) -> DataFrame:
     """Accepted lines as typed ten-field records, with the ``keep`` columns first."""
-    return (classify_lines(lines, pattern=pattern)
-            .filter(F.col("accepted"))
-            .select(*keep, *RECORD_COLUMNS))
+    cols = parsed_line_columns(F.col("value"), pattern)
+    return select_where(lines, cols["accepted"],
+                        [*[F.col(k) for k in keep], *[cols[n].alias(n) for n in RECORD_COLUMNS]])
 
 
 def rejected_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no"),
@@ -40,9 +41,9 @@ def rejected_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")
     ``reason`` is 'overflow' when the pattern matches but an integer does not fit
     32 bits, else 'format'.
     """
-    return (classify_lines(lines, pattern=pattern)
-            .filter(~F.col("accepted"))
-            .select(*keep, "value", "reason"))
+    cols = parsed_line_columns(F.col("value"), pattern)
+    return select_where(lines, ~cols["accepted"],
+                        [*[F.col(k) for k in keep], F.col("value"), cols["reason"].alias("reason")])
 
 
 def split_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no"),
