@@ -10,6 +10,8 @@ plain generated expressions, evaluated row by row without a shuffle.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,27 +51,28 @@ def _vectors(records: DataFrame) -> DataFrame:
 
 
 def fit_kmeans(records: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
-               max_iter: int = 100, tol: float = 1e-6, restarts: int = 4) -> KMeansModel | None:
+               max_iter: int = 100, tol: float = 1e-4, restarts: int = 4) -> KMeansModel | None:
     """Fit k-means on the complete records, or return None when there are none.
 
     k-means|| initialisation can settle in a local optimum (two true clusters
     sharing a centroid), so the fit is run from ``restarts`` seeds (``seed``,
-    ``seed + 1``, ...) and the model with the lowest cost is kept.  The features
-    are persisted for the iterations (memory, then disk) and released
-    afterwards.  Lloyd iterations run until no centroid moves more than ``tol``
-    or ``max_iter`` is reached.
+    ``seed + 1``, ...) and the model with the lowest cost is kept.  The restarts
+    are independent Spark jobs over the same persisted features and run
+    concurrently.  Lloyd iterations run until no centroid moves more than
+    ``tol`` or ``max_iter`` is reached.
     """
     vectors = _vectors(records).persist()
     try:
         if vectors.isEmpty():
             return None
-        best = None
-        for attempt in range(max(1, restarts)):
-            model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=tol, initSteps=5,
-                           featuresCol="features").fit(vectors)
-            if best is None or model.summary.trainingCost < best.summary.trainingCost:
-                best = model
-        return best
+
+        def fit(attempt: int) -> KMeansModel:
+            return KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=tol, initSteps=5,
+                          featuresCol="features").fit(vectors)
+
+        with ThreadPoolExecutor(max_workers=max(1, restarts)) as pool:
+            models = list(pool.map(fit, range(max(1, restarts))))
+        return min(models, key=lambda m: m.summary.trainingCost)
     finally:
         vectors.unpersist()
 

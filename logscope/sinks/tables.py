@@ -22,9 +22,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     """Write ``df`` so that exactly the partitions it holds are replaced.
 
     Writing the same rows again leaves the table unchanged; other partitions are
-    never touched.
+    never touched.  Rows are rebalanced by the partition columns first, so each
+    partition gets few files; adaptive execution splits a partition value that
+    holds too many rows for one task.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.logtime import event_instant, utc_day
-from logscope.operators.codec import as_topic_messages, classify_messages
+from logscope.operators.codec import as_topic_messages, classify_messages, decode_messages
 from logscope.operators.detect import anomaly_flag
 from logscope.operators.documents import anomaly_documents
 from logscope.operators.parse import classify_lines
@@ -26,6 +26,7 @@ from logscope.schema import RECORD_COLUMNS
 from logscope.sinks import store
 from logscope.sinks.messages import publish_to_folder, publish_to_kafka
 from logscope.sinks.tables import merge_by_key, write_batch
+from logscope.sources.tables import spread
 from logscope.streaming.monitor import distinct_coordinates
 from logscope.streaming.runner import start
 
@@ -36,7 +37,7 @@ def with_log_date(df: DataFrame) -> DataFrame:
 
 
 def _split_lines(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    classified = classify_lines(batch).persist()
+    classified = classify_lines(spread(batch)).persist()
     parsed = classified.filter(F.col("accepted")).select("file", "line_no", *RECORD_COLUMNS)
     rejected = classified.filter(~F.col("accepted")).select("file", "line_no", "value", "reason")
     return classified, parsed, rejected
@@ -95,7 +96,7 @@ def message_landing(messages: DataFrame, root: str, trigger_seconds: float | Non
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_messages(batch).persist()
+        classified = classify_messages(spread(batch)).persist()
         try:
             if classified.isEmpty():
                 return
@@ -118,8 +119,7 @@ def anomaly_upsert(spark: SparkSession, messages: DataFrame, root: str,
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_messages(batch)
-        anomalies = classified.filter(F.col("valid") & anomaly_flag()).select("partition", "offset", *RECORD_COLUMNS)
+        anomalies = decode_messages(spread(batch), keep=("partition", "offset")).filter(anomaly_flag())
         documents = anomaly_documents(anomalies, keep=("partition", "offset"))
         store.upsert_anomaly_store(spark, documents, f"{root}/store")
 
@@ -135,7 +135,7 @@ def record_merge(spark: SparkSession, records: DataFrame, root: str,
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, with_log_date(batch), f"{root}/records", ["record_id"], "log_date",
+        merge_by_key(spark, with_log_date(spread(batch)), f"{root}/records", ["record_id"], "log_date",
                      order_col="ingested_at")
 
     return start(records, process, f"{root}/_checkpoint", trigger_seconds)

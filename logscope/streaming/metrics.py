@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logscope.functions.logtime import event_instant
-from logscope.operators.codec import classify_messages
+from logscope.operators.codec import decode_messages
 from logscope.operators.detect import anomaly_flag, over_size, over_time
 from logscope.operators.traffic import metric_columns
-from logscope.schema import RECORD_COLUMNS
 from logscope.sinks.tables import write_batch
 from logscope.streaming.runner import start
 
@@ -50,8 +49,7 @@ def anomaly_count_stream(messages: DataFrame, root: str, trigger_seconds: float
     Copies of a coordinate carry the same log time, so they are dropped within
     the same watermark.
     """
-    valid = (classify_messages(messages).filter(F.col("valid"))
-             .select("partition", "offset", *RECORD_COLUMNS)
+    valid = (decode_messages(messages, keep=("partition", "offset"))
              .withColumn("eventTime", event_instant(F.col("dateTime")))
              .filter(F.col("eventTime").isNotNull())
              .withWatermark("eventTime", watermark)
