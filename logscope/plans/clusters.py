@@ -222,3 +222,19 @@ SELECT coalesce(bytes > 100000 OR responseTime > 100000, false) AS threshold_fla
        distance > 100000 AS cluster_flag, count(*) AS records
 FROM ({SCORED_RECORDS_SQL}) WHERE prediction IS NOT NULL GROUP BY 1, 2
 """
+
+ANOMALY_DIGEST_SQL = f"""
+SELECT batch_start, count(*) FILTER (WHERE distance > 100000) AS anomalies,
+       CASE WHEN count(*) FILTER (WHERE distance > 100000) > 0
+            THEN 'Anomalies detected: ' || chr(10) || string_agg(line, chr(10) ORDER BY line)
+                                                     FILTER (WHERE distance > 100000)
+            ELSE 'No anomaly detected' END AS digest
+FROM (SELECT date_trunc('second', CAST(ingested_at AS TIMESTAMP)) AS batch_start, distance,
+             '[' || concat_ws(',', coalesce(ipAddress, 'null'), coalesce(dateTime, 'null'),
+                   coalesce(request, 'null'), coalesce(endpoint, 'null'), coalesce(protocol, 'null'),
+                   coalesce(CAST(status AS VARCHAR), 'null'), coalesce(CAST(bytes AS VARCHAR), 'null'),
+                   coalesce(referrer, 'null'), coalesce(userAgent, 'null'),
+                   coalesce(CAST(responseTime AS VARCHAR), 'null')) || ']' AS line
+      FROM ({SCORED_RECORDS_SQL}))
+GROUP BY 1
+"""

@@ -178,3 +178,13 @@ SELECT CAST(row_number() OVER (ORDER BY logDateTime ASC NULLS LAST, record_id) A
 FROM ({ANOMALY_DOCUMENTS_SQL}) WHERE ipAddress = '198.51.100.23'
 ORDER BY logDateTime ASC NULLS LAST, record_id LIMIT 10
 """
+
+WRITE_ANOMALY_STORE_SQL = f"""
+SELECT ipAddress, logDateTime, timeStamp, request, endpoint, protocol, status, bytes, referrer, userAgent,
+       responseTime, CAST(logDateTime AS DATE) AS log_date
+FROM ({ANOMALY_DOCUMENTS_SQL})
+"""
+
+ALERT_OUTBOX_SQL = f"""
+SELECT '{DEFAULT_SENDER}' AS sender, '{DEFAULT_RECIPIENT}' AS recipient, subject, body FROM ({RENDER_ALERTS_SQL})
+"""

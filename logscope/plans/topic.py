@@ -10,6 +10,7 @@ from logscope.functions.logtime import event_instant, seconds_between, utc_hour
 from logscope.operators import codec
 from logscope.operators import topic_audit as audit
 from logscope.operators.traffic import exact_percentiles
+from logscope.plans.sqltext import event_time_sql
 from logscope.sources.tables import read_table, table_path
 from logscope.sources.topic import read_topic
 
@@ -149,13 +150,45 @@ SELECT "partition", "offset", timestamp,
        json_extract_string(value, '$.ipAddress') AS ipAddress, json_extract_string(value, '$.dateTime') AS dateTime,
        json_extract_string(value, '$.request') AS request, json_extract_string(value, '$.endpoint') AS endpoint,
        json_extract_string(value, '$.protocol') AS protocol,
-       CAST(json_extract(value, '$.status') AS INTEGER) AS status,
-       CAST(json_extract(value, '$.bytes') AS INTEGER) AS bytes,
+       TRY_CAST(json_extract(value, '$.status') AS INTEGER) AS status,
+       TRY_CAST(json_extract(value, '$.bytes') AS INTEGER) AS bytes,
        json_extract_string(value, '$.referrer') AS referrer, json_extract_string(value, '$.userAgent') AS userAgent,
-       CAST(json_extract(value, '$.responseTime') AS INTEGER) AS responseTime
+       TRY_CAST(json_extract(value, '$.responseTime') AS INTEGER) AS responseTime
 FROM ({READ_MESSAGES_SQL}) WHERE {_VALIDITY}
 """
 
 REJECTED_MESSAGE_KEYS_SQL = f"""
 SELECT "partition", "offset", value FROM ({READ_MESSAGES_SQL}) WHERE NOT {_VALIDITY}
 """
+
+MESSAGE_QUALITY_HOURLY_SQL = f"""
+SELECT date_trunc('hour', CAST(c.timestamp AS TIMESTAMP)) AS window_start, count(*) AS messages,
+       count(d."offset") AS valid, count(*) - count(d."offset") AS invalid,
+       CAST(sum(c.copies) - count(*) AS BIGINT) AS extra_copies
+FROM (SELECT "partition", "offset", any_value(timestamp) AS timestamp, count(*) AS copies
+      FROM log_messages WHERE topic = 'logs' GROUP BY 1, 2) c
+LEFT JOIN ({DECODE_MESSAGES_SQL}) d ON d."partition" = c."partition" AND d."offset" = c."offset"
+GROUP BY 1
+"""
+
+_TIMED_MESSAGES_SQL = f"""
+SELECT *, {event_time_sql()} AS event_time,
+       (epoch_us(CAST(timestamp AS TIMESTAMP)) - epoch_us({event_time_sql()})) / 1000000.0 AS lag
+FROM ({DECODE_MESSAGES_SQL})
+"""
+
+MESSAGE_LAG_HOURLY_SQL = f"""
+SELECT date_trunc('hour', CAST(timestamp AS TIMESTAMP)) AS window_start, count(*) AS messages,
+       quantile_cont(lag, 0.5) AS p50_lag, max(lag) AS max_lag,
+       count(*) FILTER (WHERE lag > 3600) AS late, count(*) FILTER (WHERE lag < 0) AS early
+FROM ({_TIMED_MESSAGES_SQL}) GROUP BY 1
+"""
+
+LATE_MESSAGES_SQL = f"""
+SELECT "partition", "offset", CAST(timestamp AS TIMESTAMP) AS timestamp, event_time,
+       (epoch_us(m) - epoch_us(event_time)) / 1000000.0 AS lateness_seconds
+FROM (SELECT *, max(event_time) OVER (ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING
+                                                          AND INTERVAL 1 MICROSECOND PRECEDING) AS m
+      FROM ({_TIMED_MESSAGES_SQL}) WHERE event_time IS NOT NULL)
+WHERE epoch_us(m) - epoch_us(event_time) > CAST(21600000000 AS BIGINT)
+"""

@@ -47,7 +47,7 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 def normalize(value):
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 6)
+        return value
     if getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
     if isinstance(value, list):
@@ -55,5 +55,29 @@ def normalize(value):
     return value
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return "nan" if math.isnan(value) else round(value, 2)
+    return value
+
+
 def rows_of(rows) -> list:
-    return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
+    """Rows normalized for comparison, in a stable order."""
+    out = [tuple(normalize(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: repr(tuple(_coarse(v) for v in r)))
+
+
+def same_rows(got: list, want: list) -> bool:
+    """Equal row lists, floats equal to 1e-9 relative (or 1e-6 absolute)."""
+    if len(got) != len(want):
+        return False
+    for a, b in zip(got, want):
+        if len(a) != len(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif x != y:
+                return False
+    return True
