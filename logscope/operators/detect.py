@@ -19,8 +19,18 @@ def over_time(time_limit: int = TIME_LIMIT) -> Column:
 
 
 def anomaly_flag(size_limit: int = SIZE_LIMIT, time_limit: int = TIME_LIMIT) -> Column:
-    """True when bytes or responseTime is over its limit; a null side never flags."""
-    return over_size(size_limit) | over_time(time_limit)
+    """True when bytes or responseTime is over its limit; a null side never flags.
+
+    Written as a plain disjunction so that, as a filter, it reaches the Parquet
+    scan; it is null (never true) when neither side flags and one is null, so use
+    :func:`anomaly_label` where a non-null boolean is needed.
+    """
+    return (F.col("bytes") > F.lit(size_limit)) | (F.col("responseTime") > F.lit(time_limit))
+
+
+def anomaly_label(size_limit: int = SIZE_LIMIT, time_limit: int = TIME_LIMIT) -> Column:
+    """:func:`anomaly_flag` as a non-null boolean."""
+    return F.coalesce(anomaly_flag(size_limit, time_limit), F.lit(False))
 
 
 def threshold_anomalies(df: DataFrame, size_limit: int = SIZE_LIMIT,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.operators import clustering as km
-from logscope.operators.detect import anomaly_flag
+from logscope.operators.detect import anomaly_label
 from logscope.schema import RECORD_COLUMNS
 from logscope.session import job_folder
 from logscope.sinks.tables import path_exists
@@ -128,7 +128,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str, model_id: str = DEFAULT
 def detector_agreement(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """How often the threshold and cluster detectors agree on complete records."""
     scored = _scored(spark, data_dir, model_id).filter(F.col("prediction").isNotNull())
-    return (scored.groupBy(anomaly_flag().alias("threshold_flag"), km.cluster_flag().alias("cluster_flag"))
+    return (scored.groupBy(anomaly_label().alias("threshold_flag"), km.cluster_flag().alias("cluster_flag"))
             .agg(F.count(F.lit(1)).alias("records")))
 
 
