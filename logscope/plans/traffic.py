@@ -192,6 +192,22 @@ def client_request_bursts(spark: SparkSession, data_dir: str, threshold: int = 2
             .filter(F.col("requests") >= threshold))
 
 
+
+def server_error_bursts(spark: SparkSession, data_dir: str, min_requests: int = 5,
+                        min_error_share: float = 0.5) -> DataFrame:
+    """Server-minutes where server errors dominate: at least ``min_requests``
+    requests in the UTC minute and a 5xx share of at least ``min_error_share``.
+
+    The paging signal for an outage of one server: a burst of 5xx responses
+    that traffic-level error counts would average away.
+    """
+    return (_timed(spark, data_dir).withColumn("minute_start", utc_floor(F.col("eventTime"), 60))
+            .groupBy("server", "minute_start")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(tr.status_between(500, 599)).alias("errors_5xx"))
+            .withColumn("error_share", F.col("errors_5xx") / F.col("requests"))
+            .filter((F.col("requests") >= min_requests) & (F.col("error_share") >= min_error_share)))
+
 # Reference SQL (DuckDB over the landed tables) for the jobs above.
 _TIMED = f"(SELECT *, {event_time_sql()} AS et FROM access_records) AS t WHERE et IS NOT NULL"
 _METRICS = f"""count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
@@ -310,3 +326,11 @@ SELECT ipAddress, date_trunc('minute', et) AS minute_start, count(*) AS requests
        count(*) FILTER (WHERE status >= 400) AS errors
 FROM {_TIMED} GROUP BY ALL HAVING count(*) >= 20
 """
+
+SERVER_ERROR_BURSTS_SQL = f"""
+SELECT server, date_trunc('minute', et) AS minute_start, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors_5xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_share
+FROM {_TIMED} GROUP BY ALL
+HAVING count(*) >= 5 AND count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) >= 0.5
+"""
