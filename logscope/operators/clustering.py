@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logscope.schema import RECORD_COLUMNS
+
 FEATURES = ("status", "bytes", "responseTime")
 # Largest model that is compiled into a scoring expression.
 MAX_CENTROIDS = 1024
@@ -34,7 +36,7 @@ CENTROID_COLUMNS = T.StructType([
 ])
 
 
-def complete(records: DataFrame) -> Column:
+def complete() -> Column:
     """Records that can be scored: all three features present."""
     return F.col("bytes").isNotNull() & F.col("responseTime").isNotNull() & F.col("status").isNotNull()
 
@@ -42,11 +44,11 @@ def complete(records: DataFrame) -> Column:
 def assemble_features(records: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """``features`` = [status, bytes, responseTime] as doubles, for complete records."""
     arr = F.array(*[F.col(c).cast("double") for c in FEATURES])
-    return records.filter(complete(records)).select(*keep, arr.alias("features"))
+    return records.filter(complete()).select(*keep, arr.alias("features"))
 
 
 def _vectors(records: DataFrame) -> DataFrame:
-    doubles = records.filter(complete(records)).select(*[F.col(c).cast("double").alias(c) for c in FEATURES])
+    doubles = records.filter(complete()).select(*[F.col(c).cast("double").alias(c) for c in FEATURES])
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(doubles).select("features")
 
 
@@ -112,8 +114,7 @@ def nearest(centroids: list[tuple[int, float, float, float]],
             d = term if d is None else d + term
         candidates.append(F.struct(d.alias("distance"), F.lit(cluster).alias("prediction")))
     best = F.array_min(F.array(*candidates))
-    ok = F.col("bytes").isNotNull() & F.col("responseTime").isNotNull() & F.col("status").isNotNull()
-    return (F.when(ok, best["prediction"]).cast("int"), F.when(ok, best["distance"]).cast("double"))
+    return (F.when(complete(), best["prediction"]).cast("int"), F.when(complete(), best["distance"]).cast("double"))
 
 
 def score(records: DataFrame, centroids: list[tuple[int, float, float, float]]) -> DataFrame:
@@ -139,7 +140,6 @@ def batch_counts(scored: DataFrame, batch_col: str, limit: float = DISTANCE_LIMI
 
 def digest_line() -> Column:
     """A record as '[f1,...,f10]' with null printed as 'null'."""
-    from logscope.schema import RECORD_COLUMNS
     return F.format_string("[" + ",".join(["%s"] * len(RECORD_COLUMNS)) + "]",
                            *[F.col(c) for c in RECORD_COLUMNS])
 

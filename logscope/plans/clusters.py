@@ -142,7 +142,7 @@ def fit_scaled_clusters(spark: SparkSession, data_dir: str, k: int = km.DEFAULT_
     and those farther than the limit.
     """
     records = _records(spark, data_dir)
-    doubles = records.filter(km.complete(records)).select(
+    doubles = records.filter(km.complete()).select(
         *[F.col(c).cast("double").alias(c) for c in km.FEATURES])
     vectors = VectorAssembler(inputCols=list(km.FEATURES), outputCol="raw").transform(doubles)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vectors)

@@ -10,7 +10,7 @@ from logscope.operators.detect import threshold_anomalies as flag
 from logscope.plans.sqltext import ANOMALY_SQL, event_time_sql, wall_clock_sql
 from logscope.session import job_folder
 from logscope.sinks import outbox, store
-from logscope.sinks.messages import publish_to_folder, read_message_folder, write_bulk_text
+from logscope.sinks.messages import publish_to_folder, publish_to_kafka, read_message_folder, write_bulk_text
 from logscope.sources.tables import read_table
 
 # Ingestion time stamped on documents by the record jobs unless another is given;
@@ -61,7 +61,6 @@ def publish_messages(spark: SparkSession, data_dir: str, bootstrap_servers: str
     """
     messages = as_topic_messages(_records(spark, data_dir))
     if bootstrap_servers:
-        from logscope.sinks.messages import publish_to_kafka
         publish_to_kafka(messages, bootstrap_servers)
         return messages
     folder = job_folder(spark, "messages")
