@@ -53,7 +53,7 @@ def _vectors(records: DataFrame) -> DataFrame:
 
 
 def fit_kmeans(records: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
-               max_iter: int = 100, tol: float = 1e-4, restarts: int = 4) -> KMeansModel | None:
+               max_iter: int = 100, tol: float = 1e-4, restarts: int = 2) -> KMeansModel | None:
     """Fit k-means on the complete records, or return None when there are none.
 
     k-means|| initialisation can settle in a local optimum (two true clusters
