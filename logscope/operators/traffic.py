@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.logtime import event_instant
 from logscope.operators.detect import anomaly_flag
+from logscope.session import materialize
 
 
 def with_event_time(records: DataFrame, source: str = "dateTime", name: str = "eventTime") -> DataFrame:
@@ -90,29 +91,48 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
 
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str,
-                      quantiles: dict[str, float]) -> DataFrame:
-    """Continuous percentiles of a high-cardinality value per group, by sorting.
+                      quantiles: dict[str, float], buckets: int = 64) -> DataFrame:
+    """Continuous percentiles of a high-cardinality value per group, exactly.
 
     For sorted values v0..vn-1 the q-percentile is the value at position q(n-1),
-    linear between neighbours.  Each group is sorted (spilling to disk when
-    large) instead of held in a frequency map, so distinct-valued measures such
-    as lags cannot exhaust memory.  Rows with a null value are ignored; groups
-    without values are absent.
+    linear between neighbours.  No group is sorted as a whole, so a group holding
+    a large share of all rows does not land in one task:
+
+    1. approximate cut points split each group's values into about ``buckets``
+       value ranges (the cuts only balance the work; exactness comes from counts);
+    2. exact counts per (group, range) give each range's first rank;
+    3. only the ranges holding a wanted rank are sorted, each on its own, to
+       read the values at those ranks.
+
+    The (group, value) pairs are read three times, so they are written once to
+    the session's checkpoint folder instead of recomputing whatever produced
+    them.  Rows with a null value are ignored; groups without values are absent;
+    group keys must not be null.
     """
-    w_sorted = Window.partitionBy(*group).orderBy(F.col(value))
-    w_all = Window.partitionBy(*group)
-    ranked = (df.filter(F.col(value).isNotNull())
-              .select(*group, F.col(value).alias("_v"),
-                      (F.row_number().over(w_sorted) - 1).alias("_i"),
-                      F.count(F.lit(1)).over(w_all).alias("_n")))
-    wanted = F.lit(False)
+    vals = materialize(df.filter(F.col(value).isNotNull())
+                       .select(*group, F.col(value).cast("double").alias("_v")), "percentile-input")
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = vals.groupBy(*group).agg(F.percentile_approx("_v", fractions, 1000).alias("_cuts"))
+    binned = (vals.join(cuts, group)
+              .select(*group, "_v", F.size(F.filter("_cuts", lambda c: c <= F.col("_v"))).alias("_b")))
+    counts = binned.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.select(*group, "_b", "_c",
+                           F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_start"),
+                           F.sum("_c").over(Window.partitionBy(*group)).alias("_n"))
     bounds = {}
+    holds = F.lit(False)
     for name, q in quantiles.items():
         pos = F.lit(q) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         bounds[name] = (lo, hi, pos - lo)
-        wanted = wanted | (F.col("_i") == lo) | (F.col("_i") == hi)
-    picked = ranked.filter(wanted)
+        for idx in (lo, hi):
+            holds = holds | ((idx >= F.col("_start")) & (idx < F.col("_start") + F.col("_c")))
+    wanted = ranges.filter(holds).select(*group, "_b", "_start", "_n")
+    in_range = Window.partitionBy(*group, "_b").orderBy("_v")
+    ranked = (binned.join(wanted, [*group, "_b"])
+              .select(*group, "_v", "_n", (F.col("_start") + F.row_number().over(in_range) - 1).alias("_i")))
+    picked = ranked.filter(_any_index(bounds))
     aggs = []
     for name, (lo, hi, frac) in bounds.items():
         aggs += [F.max(F.when(F.col("_i") == lo, F.col("_v"))).alias(f"_{name}_lo"),
@@ -122,3 +142,10 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str,
     return out.select(*group, *[
         (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_f")).alias(n)
         for n in quantiles])
+
+
+def _any_index(bounds: dict) -> Column:
+    cond = F.lit(False)
+    for lo, hi, _ in bounds.values():
+        cond = cond | (F.col("_i") == lo) | (F.col("_i") == hi)
+    return cond

@@ -1,6 +1,6 @@
 """Load projection, load warnings and long-term capacity reports.
 
-The records are reduced once to an hourly table, which is checkpointed to the
+The records are reduced once to an hourly table, which is written to the
 shared checkpoint folder: it is small, it is read several times, and the trend
 work that follows should not rescan the records.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logscope.operators import capacity as cap
 from logscope.operators.traffic import with_event_time
 from logscope.plans.sqltext import event_time_sql
-from logscope.session import checkpoint_root
+from logscope.session import materialize
 from logscope.sources.tables import read_table
 
 # Default capacities (requests per UTC hour) for the warning jobs.
@@ -22,9 +22,8 @@ SERVER_CAPACITY = 8
 
 
 def _hourly(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
-    checkpoint_root(spark)
     timed = with_event_time(read_table(spark, data_dir, "access_records"))
-    return cap.hourly_counts(timed, by).checkpoint(eager=True)
+    return materialize(cap.hourly_counts(timed, by), "hourly")
 
 
 def load_projection(spark: SparkSession, data_dir: str, lookback: int = 24, horizon: int = 6) -> DataFrame:

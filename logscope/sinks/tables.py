@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.session import materialize
+
 # Upper bound on partition values one merge may touch; a merge is collected per
 # partition value to prune the read of the existing table.
 MAX_TOUCHED_PARTITIONS = 100_000
@@ -52,8 +54,8 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     the row with the largest ``order_col`` wins.  Only partitions that receive
     rows are rewritten.  A key must always map to the same partition value (it is
     derived from the row), so a key is never left behind in another partition.
-    The merged partitions are checkpointed before the overwrite, since they are
-    computed from the files being replaced.
+    The merged partitions are materialized under the checkpoint folder before
+    the overwrite, since they are computed from the files being replaced.
     """
     if order_col is not None:
         latest = F.max_by(F.struct(*[F.col(c) for c in updates.columns if c not in keys]), F.col(order_col))
@@ -72,5 +74,5 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
         return
     stored = spark.read.parquet(path).filter(_in_values(partition_col, touched))
     kept = stored.join(updates.select(*keys), on=keys, how="left_anti").select(*updates.columns)
-    merged = kept.unionByName(updates).checkpoint(eager=True)
+    merged = materialize(kept.unionByName(updates), "merge")
     overwrite_partitions(merged, path, [partition_col])

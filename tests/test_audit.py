@@ -85,3 +85,18 @@ def test_exact_percentiles_match_numpy(spark):
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         assert got[g]["p50"] == pytest.approx(np.quantile(vals, 0.5))
         assert got[g]["p99"] == pytest.approx(np.quantile(vals, 0.99))
+
+
+def test_exact_percentiles_with_ties_tiny_groups_and_a_hot_group(spark):
+    rng = np.random.default_rng(9)
+    rows = [(0, float(v)) for v in rng.integers(0, 5, 4000)]          # a hot group of heavy ties
+    rows += [(1, 7.5)]                                                 # a single value
+    rows += [(2, 1.0), (2, 3.0)]                                       # two values
+    rows += [(3, float(v)) for v in rng.exponential(50, 300)]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(5)
+    qs = {"p0": 0.0, "p50": 0.5, "p99": 0.99, "p100": 1.0}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", qs, buckets=16).collect()}
+    for g in range(4):
+        vals = np.array([v for gg, v in rows if gg == g])
+        for name, q in qs.items():
+            assert got[g][name] == pytest.approx(np.quantile(vals, q)), (g, name)
