@@ -91,7 +91,8 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
 
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str,
-                      quantiles: dict[str, float], buckets: int = 64) -> DataFrame:
+                      quantiles: dict[str, float], buckets: int = 64,
+                      stored: bool = False) -> DataFrame:
     """Continuous percentiles of a high-cardinality value per group, exactly.
 
     For sorted values v0..vn-1 the q-percentile is the value at position q(n-1),
@@ -106,11 +107,13 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str,
 
     The (group, value) pairs are read three times, so they are written once to
     the session's checkpoint folder instead of recomputing whatever produced
-    them.  Rows with a null value are ignored; groups without values are absent;
+    them; pass ``stored=True`` when ``df`` is already such a stored table.  Rows
+    with a null value are ignored; groups without values are absent;
     group keys must not be null.
     """
-    vals = materialize(df.filter(F.col(value).isNotNull())
-                       .select(*group, F.col(value).cast("double").alias("_v")), "percentile-input")
+    vals = df.filter(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v"))
+    if not stored:
+        vals = materialize(vals, "percentile-input")
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = vals.groupBy(*group).agg(F.percentile_approx("_v", fractions, 1000).alias("_cuts"))
     binned = (vals.join(cuts, group)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logscope.functions.logtime import event_instant, seconds_between, utc_day
 from logscope.operators.traffic import exact_percentiles
 from logscope.plans.sqltext import event_time_sql
+from logscope.session import materialize
 from logscope.sources.tables import read_table
 
 
@@ -25,13 +26,16 @@ def late_records(spark: SparkSession, data_dir: str, limit_seconds: float = 3600
 
 def arrival_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: records, unreadable log times, lag p50/p99/max and late records."""
-    lagged = _with_lag(spark, data_dir).withColumn("day", utc_day(F.col("ingested_at")))
+    # Both aggregations read the lags, so the narrow per-record table is stored once.
+    lagged = materialize(_with_lag(spark, data_dir)
+                         .select(utc_day(F.col("ingested_at")).alias("day"), "event_time", "lag"),
+                         "arrival-lag")
     counts = (lagged.groupBy("day")
               .agg(F.count(F.lit(1)).alias("records"),
                    F.count_if(F.col("event_time").isNull()).alias("unreadable"),
                    F.max("lag").alias("max_lag"),
                    F.count_if(F.col("lag") > 3600).alias("late")))
-    pct = exact_percentiles(lagged, ["day"], "lag", {"p50_lag": 0.5, "p99_lag": 0.99})
+    pct = exact_percentiles(lagged, ["day"], "lag", {"p50_lag": 0.5, "p99_lag": 0.99}, stored=True)
     return (counts.join(pct, "day", "left")
             .select("day", "records", "unreadable", "p50_lag", "p99_lag", "max_lag",
                     "late"))

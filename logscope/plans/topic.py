@@ -11,6 +11,7 @@ from logscope.operators import codec
 from logscope.operators import topic_audit as audit
 from logscope.operators.traffic import exact_percentiles
 from logscope.plans.sqltext import event_time_sql
+from logscope.session import materialize
 from logscope.sources.tables import read_table, table_path
 from logscope.sources.topic import read_topic
 
@@ -90,12 +91,16 @@ def _valid_timed(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broker hour: valid messages, median and max lag behind the event, late and early counts."""
     timed = _valid_timed(spark, data_dir).withColumn("window_start", utc_hour(F.col("timestamp")))
-    timed = timed.withColumn("lag", seconds_between(F.col("timestamp"), F.col("event_time")))
+    # Decoding is the costly part and both aggregations read the lags, so the
+    # narrow (hour, lag) table is stored once.
+    timed = materialize(timed.select("window_start",
+                                     seconds_between(F.col("timestamp"), F.col("event_time")).alias("lag")),
+                        "message-lag")
     counts = (timed.groupBy("window_start")
               .agg(F.count(F.lit(1)).alias("messages"), F.max("lag").alias("max_lag"),
                    F.count_if(F.col("lag") > 3600).alias("late"),
                    F.count_if(F.col("lag") < 0).alias("early")))
-    medians = exact_percentiles(timed, ["window_start"], "lag", {"p50_lag": 0.5})
+    medians = exact_percentiles(timed, ["window_start"], "lag", {"p50_lag": 0.5}, stored=True)
     return (counts.join(medians, "window_start", "left")
             .select("window_start", "messages", "p50_lag", "max_lag",
                     "late",
