@@ -1,33 +1,47 @@
 """Folders of access-log files as tables of lines.
 
-Each file is read whole and split on newlines, so every line keeps its file and
-1-based line number and its text exactly as stored: blank lines, leading spaces,
-carriage returns and undecodable bytes included.  The schema is the fixed
-one-column text schema, never inferred.  Files are read in parallel; one file is
-one task, so a single file must stay under Spark's 2 GB row limit (rotated log
-files do).
+Every line keeps its file, its 1-based line number and its text exactly as
+stored: blank lines, leading spaces, carriage returns and undecodable bytes
+included.  Lines end at ``\n`` only, so a ``\r`` stays part of its line.  The
+schema is the fixed one-column text schema, never inferred.
+
+The batch reader splits large files over many tasks like any text scan and
+numbers lines from per-split line counts.  The stream reads each landed file
+whole in one task (a landed file is a rotated log, so it stays far below
+Spark's 2 GB row limit) and numbers its lines directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logscope.session import materialize
+
 _TEXT_SCHEMA = "value STRING"
 
+# Splits per read up to which the split table (one row of path and three longs
+# per split, about 120 bytes) is broadcast to the line scan: 500k splits is
+# about 60 MB and covers some 60 TB of logs in 128 MB splits.  Larger reads
+# join by shuffling on the split.
+MAX_BROADCAST_SPLITS = 500_000
 
-def _lines_of(files: DataFrame, folder: str) -> DataFrame:
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
-    lines = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+
+def _relative_file(folder: str, path: Column) -> Column:
     root = folder.rstrip("/")
     for scheme in ("file://", "file:"):
         if root.startswith(scheme):
             root = root[len(scheme):]
-    path = F.col("_metadata.file_path")
     # The metadata path is a URI; keep the part after the folder that was read.
     relative = F.regexp_extract(path, "^.*?\\Q" + root + "/\\E(.*)$", 1)
-    file_col = F.when(relative != "", relative).otherwise(path)
+    return F.when(relative != "", relative).otherwise(path)
+
+
+def _lines_of(files: DataFrame, folder: str) -> DataFrame:
+    text = F.col("value")
+    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
+    lines = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+    file_col = _relative_file(folder, F.col("_metadata.file_path"))
     return (files.select(file_col.alias("file"), F.posexplode(lines).alias("pos", "value"))
             .select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "value"))
 
@@ -36,11 +50,31 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """All files under ``folder`` (recursively) as ``file, line_no, value``.
 
     ``file`` is the path relative to ``folder``.  An empty file gives no rows.
+
+    Within one scan task the lines of a split arrive in file order with
+    consecutive row ids, so a line's number is the count of lines in the
+    file's earlier splits plus its offset from the first id of its split.  One
+    pass counts lines per split into a small table (one row per split); a
+    second pass numbers the lines against it.  Both passes scan the same file
+    listing, so they see the same splits and ids.
     """
-    files = (spark.read.schema(_TEXT_SCHEMA).format("text")
-             .option("wholetext", "true").option("recursiveFileLookup", "true")
-             .load(folder))
-    return _lines_of(files, folder)
+    lines = (spark.read.schema(_TEXT_SCHEMA).format("text")
+             .option("lineSep", "\n").option("recursiveFileLookup", "true")
+             .load(folder)
+             .select(F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_split"),
+                     F.monotonically_increasing_id().alias("_id"), "value"))
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = materialize(
+        lines.groupBy("_path", "_split")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+        .select("_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")),
+        "log-splits")
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return (lines.join(splits, ["_path", "_split"])
+            .select(_relative_file(folder, F.col("_path")).alias("file"),
+                    (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"))
 
 
 def stream_log_files(spark: SparkSession, folder: str,

@@ -48,3 +48,23 @@ def test_stream_ingest_equals_batch_and_restart_adds_nothing(spark, tmp_path):
     batch = parse_access_logs(read_log_files(spark, folder))
     assert sorted(map(tuple, records.select(batch.columns).collect())) == sorted(map(tuple, batch.collect()))
     assert spark.read.parquet(f"{root}/quarantine").count() == 3
+
+
+def test_batch_read_numbers_lines_across_splits(spark, tmp_path):
+    folder = str(tmp_path)
+    lines = [f"line {i} " + "x" * (i % 37) + ("\r" if i % 5 == 0 else "") for i in range(3000)]
+    lines[7] = ""
+    path = os.path.join(folder, "big", "access-00.log")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "wb") as out:
+        out.write(("\n".join(lines) + "\n").encode("utf-8"))
+    _write(folder)
+    expected = sorted(_expected() + [("big/access-00.log", i + 1, v) for i, v in enumerate(lines)])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_log_files(spark, folder)
+        assert got.rdd.getNumPartitions() > 10
+        assert sorted(tuple(r) for r in got.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
