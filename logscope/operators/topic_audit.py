@@ -57,19 +57,27 @@ def latest_before(df: DataFrame, order_col: str, value_col: str, bucket_seconds:
     """Add ``_prior_max``: the largest ``value_col`` among rows with a strictly
     smaller ``order_col`` (a timestamp), null for the earliest rows.
 
-    A running maximum in two levels: per time bucket, then a prefix over
-    buckets, combined with a running maximum within each bucket.  Only one
-    bucket's rows are ever sorted together, never the whole table.
+    Rows at the same instant share one answer, so the rows are first reduced to
+    one per distinct instant (a map-side combined aggregate).  A bucket of
+    ``bucket_seconds`` then holds at most as many rows as the clock has ticks in
+    it, however many rows arrive in that time.  The running maximum works in two
+    levels over the instants: a prefix over bucket maxima, combined with a
+    running maximum within each bucket.  The answer joins back to the rows on
+    the instant; a hot instant is one key that the skew-join handling splits.
     """
-    micros = F.unix_micros(F.col(order_col))
-    bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000))
-    rows = df.withColumn("_bucket", bucket).withColumn("_t", micros)
-    per_bucket = rows.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))
-    prefix = per_bucket.withColumn(
-        "_before_bucket",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-    inner = Window.partitionBy("_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    within = rows.withColumn("_within", F.max(value_col).over(inner))
-    return (within.join(prefix.select("_bucket", "_before_bucket"), "_bucket")
-            .withColumn("_prior_max", F.greatest(F.col("_within"), F.col("_before_bucket")))
-            .drop("_bucket", "_t", "_within", "_before_bucket"))
+    bucket_micros = bucket_seconds * 1_000_000
+    rows = df.withColumn("_t", F.unix_micros(F.col(order_col)))
+    instants = (rows.groupBy("_t").agg(F.max(value_col).alias("_t_max"))
+                .filter(F.col("_t").isNotNull())
+                .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_micros))))
+    per_bucket = instants.groupBy("_bucket").agg(F.max("_t_max").alias("_bucket_max"))
+    # One row per bucket (an hour), so this single-partition prefix stays small.
+    prefix = per_bucket.select(
+        "_bucket",
+        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_bucket"))
+    inner = Window.partitionBy("_bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (instants.withColumn("_within", F.max("_t_max").over(inner))
+             .join(prefix, "_bucket")
+             .select("_t", F.greatest(F.col("_within"), F.col("_before_bucket")).alias("_prior_max")))
+    return rows.join(prior, "_t", "left").drop("_t")

@@ -42,6 +42,22 @@ def test_latest_before_brute_force(spark):
         assert got[i] == (max(earlier) if earlier else None)
 
 
+def test_latest_before_with_a_hot_instant_nulls_and_ties(spark):
+    base = dt.datetime(2025, 1, 1)
+    rng = np.random.default_rng(5)
+    hot = base + dt.timedelta(minutes=90)
+    rows = [(i, hot, int(v)) for i, v in enumerate(rng.integers(0, 1000, 2000))]   # one instant, many rows
+    rows += [(3000 + i, base + dt.timedelta(seconds=int(s)), int(v) if v % 7 else None)
+             for i, (s, v) in enumerate(zip(rng.integers(0, 20_000, 400), rng.integers(0, 5000, 400)))]
+    rows += [(9000, None, 4), (9001, base, 1)]
+    df = spark.createDataFrame(rows, "id int, t timestamp, v long").repartition(6)
+    got = {r["id"]: r["_prior_max"] for r in latest_before(df, "t", "v", bucket_seconds=600).collect()}
+    assert len(got) == len(rows)
+    for i, t, _ in rows:
+        earlier = [v for _, t2, v in rows if t is not None and t2 is not None and t2 < t and v is not None]
+        assert got[i] == (max(earlier) if earlier else None)
+
+
 def test_late_messages_brute_force(spark, sf0001):
     got = {(r["partition"], r["offset"]): r["lateness_seconds"] for r in topic.late_messages(spark, sf0001).collect()}
     timed = topic._valid_timed(spark, sf0001).filter("event_time IS NOT NULL").select(
