@@ -7,7 +7,7 @@ Records with identical content but distinct ids are separate requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.logtime import utc_day, utc_floor
@@ -208,6 +208,66 @@ def server_error_bursts(spark: SparkSession, data_dir: str, min_requests: int =
             .withColumn("error_share", F.col("errors_5xx") / F.col("requests"))
             .filter((F.col("requests") >= min_requests) & (F.col("error_share") >= min_error_share)))
 
+def error_bursts_by_server(spark: SparkSession, data_dir: str, baseline_minutes: int = 60,
+                           min_requests: int = 5, min_jump: float = 0.25) -> DataFrame:
+    """Server-minutes whose 5xx share jumps above the server's own recent share.
+
+    The baseline is the 5xx share of all the server's requests in the
+    ``baseline_minutes`` minutes before the minute (0 when it served none).  A
+    minute is reported when it has at least ``min_requests`` requests and its
+    share is at least ``min_jump`` above the baseline, so a server that always
+    fails some requests does not page, while a healthy one that starts failing
+    does.  The window runs over per-minute counts, one row per active
+    server-minute, so its size follows the time span, not the traffic.
+    """
+    per_minute = (_timed(spark, data_dir).withColumn("minute_start", utc_floor(F.col("eventTime"), 60))
+                  .groupBy("server", "minute_start")
+                  .agg(F.count(F.lit(1)).alias("requests"),
+                       F.count_if(tr.status_between(500, 599)).alias("errors_5xx")))
+    before = (Window.partitionBy("server").orderBy(F.unix_seconds(F.col("minute_start")))
+              .rangeBetween(-baseline_minutes * 60, -60))
+    base_requests = F.coalesce(F.sum("requests").over(before), F.lit(0))
+    base_errors = F.coalesce(F.sum("errors_5xx").over(before), F.lit(0))
+    share = F.col("errors_5xx") / F.col("requests")
+    baseline_share = F.coalesce(F.try_divide(F.col("_base_errors"), F.col("baseline_requests")), F.lit(0.0))
+    return (per_minute.select("*", base_requests.alias("baseline_requests"), base_errors.alias("_base_errors"))
+            .select("server", "minute_start", "requests", "errors_5xx", share.alias("error_share"),
+                    "baseline_requests", baseline_share.alias("baseline_share"))
+            .filter((F.col("requests") >= min_requests)
+                    & (F.col("error_share") >= F.col("baseline_share") + min_jump)))
+
+
+def endpoint_latency_regressions(spark: SparkSession, data_dir: str, min_requests: int = 20,
+                                 min_ratio: float = 1.5, baseline_days: int = 7,
+                                 min_baseline_days: int = 3) -> DataFrame:
+    """Endpoint-days whose exact p95 response time rose against the recent norm.
+
+    Only endpoint-days with at least ``min_requests`` timed requests count.  The
+    baseline is the median of the endpoint's daily p95 over the ``baseline_days``
+    calendar days before the day; a day is reported when at least
+    ``min_baseline_days`` days make up the baseline and its p95 is above the
+    baseline and at least ``min_ratio`` times it.  The daily p95 is an aggregate
+    whose state grows with distinct response times; the baseline window runs
+    over one row per endpoint-day.
+    """
+    daily = (_timed(spark, data_dir).filter(F.col("responseTime").isNotNull())
+             .withColumn("day", utc_day(F.col("eventTime")))
+             .groupBy("endpoint", "day")
+             .agg(F.count(F.lit(1)).alias("requests"),
+                  F.percentile(F.col("responseTime"), F.lit(0.95)).alias("p95_response_time"))
+             .filter(F.col("requests") >= min_requests))
+    before = (Window.partitionBy("endpoint").orderBy(F.unix_date(F.col("day")))
+              .rangeBetween(-baseline_days, -1))
+    return (daily.select("*", F.percentile("p95_response_time", F.lit(0.5)).over(before).alias("baseline_p95"),
+                         F.count(F.lit(1)).over(before).alias("baseline_days"))
+            .filter((F.col("baseline_days") >= min_baseline_days)
+                    & (F.col("p95_response_time") > F.col("baseline_p95"))
+                    & (F.col("p95_response_time") >= F.col("baseline_p95") * min_ratio))
+            .select("endpoint", "day", "requests", "p95_response_time", "baseline_p95", "baseline_days",
+                    F.when(F.col("baseline_p95") > 0, F.col("p95_response_time") / F.col("baseline_p95"))
+                    .alias("ratio")))
+
+
 # Reference SQL (DuckDB over the landed tables) for the jobs above.
 _TIMED = f"(SELECT *, {event_time_sql()} AS et FROM access_records) AS t WHERE et IS NOT NULL"
 _METRICS = f"""count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
@@ -334,3 +394,34 @@ SELECT server, date_trunc('minute', et) AS minute_start, count(*) AS requests,
 FROM {_TIMED} GROUP BY ALL
 HAVING count(*) >= 5 AND count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) >= 0.5
 """
+
+ERROR_BURSTS_BY_SERVER_SQL = f"""
+WITH m AS (
+  SELECT server, date_trunc('minute', et) AS minute_start, count(*) AS requests,
+         count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors_5xx
+  FROM {_TIMED} GROUP BY ALL),
+b AS (
+  SELECT *, CAST(coalesce(sum(requests) OVER w, 0) AS BIGINT) AS baseline_requests,
+         coalesce(sum(errors_5xx) OVER w, 0) AS base_errors
+  FROM m WINDOW w AS (PARTITION BY server ORDER BY minute_start
+                      RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING))
+SELECT server, minute_start, requests, errors_5xx, errors_5xx / requests AS error_share,
+       baseline_requests, coalesce(base_errors / nullif(baseline_requests, 0), 0.0) AS baseline_share
+FROM b
+WHERE requests >= 5 AND errors_5xx / requests >= coalesce(base_errors / nullif(baseline_requests, 0), 0.0) + 0.25
+"""
+
+ENDPOINT_LATENCY_REGRESSIONS_SQL = f"""
+WITH d AS (
+  SELECT endpoint, CAST(et AS DATE) AS day, count(*) AS requests,
+         quantile_cont(responseTime, 0.95) AS p95_response_time
+  FROM {_TIMED} AND responseTime IS NOT NULL GROUP BY ALL HAVING count(*) >= 20),
+b AS (
+  SELECT *, quantile_cont(p95_response_time, 0.5) OVER w AS baseline_p95, count(*) OVER w AS baseline_days
+  FROM d WINDOW w AS (PARTITION BY endpoint ORDER BY day
+                      RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT endpoint, day, requests, p95_response_time, baseline_p95, baseline_days,
+       CASE WHEN baseline_p95 > 0 THEN p95_response_time / baseline_p95 END AS ratio
+FROM b
+WHERE baseline_days >= 3 AND p95_response_time > baseline_p95 AND p95_response_time >= baseline_p95 * 1.5
+"""
