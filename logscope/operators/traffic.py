@@ -101,9 +101,14 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str,
 
     1. approximate cut points split each group's values into about ``buckets``
        value ranges (the cuts only balance the work; exactness comes from counts);
-    2. exact counts per (group, range) give each range's first rank;
-    3. only the ranges holding a wanted rank are sorted, each on its own, to
-       read the values at those ranks.
+       a value equal to a cut point, as a heavily repeated value is, gets a
+       range of its own;
+    2. exact counts, minima and maxima per (group, range) give each range's
+       first rank;
+    3. a range holding a wanted rank answers it directly when it holds one
+       distinct value; otherwise it alone is sorted to read the value at that
+       rank.  A repeated value is therefore never sorted, however many rows
+       carry it.
 
     The (group, value) pairs are read three times, so they are written once to
     the session's checkpoint folder instead of recomputing whatever produced
@@ -116,35 +121,56 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str,
         vals = materialize(vals, "percentile-input")
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = vals.groupBy(*group).agg(F.percentile_approx("_v", fractions, 1000).alias("_cuts"))
+    below = F.size(F.filter("_cuts", lambda c: c <= F.col("_v")))
+    on_cut = (below > 0) & (F.element_at(F.col("_cuts"), F.greatest(below, F.lit(1))) == F.col("_v"))
     binned = (vals.join(cuts, group)
-              .select(*group, "_v", F.size(F.filter("_cuts", lambda c: c <= F.col("_v"))).alias("_b")))
-    counts = binned.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
+              .select(*group, "_v", (below * 2 + F.when(on_cut, 0).otherwise(1)).alias("_b")))
+    counts = binned.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"),
+                                              F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = counts.select(*group, "_b", "_c",
+    ranges = counts.select(*group, "_b", "_c", "_min", "_max",
                            F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_start"),
                            F.sum("_c").over(Window.partitionBy(*group)).alias("_n"))
-    bounds = {}
+    bounds = _rank_bounds(quantiles)
+
+    def within(idx: Column) -> Column:
+        return (idx >= F.col("_start")) & (idx < F.col("_start") + F.col("_c"))
+
     holds = F.lit(False)
-    for name, q in quantiles.items():
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        bounds[name] = (lo, hi, pos - lo)
-        for idx in (lo, hi):
-            holds = holds | ((idx >= F.col("_start")) & (idx < F.col("_start") + F.col("_c")))
-    wanted = ranges.filter(holds).select(*group, "_b", "_start", "_n")
+    for lo, hi, _ in bounds.values():
+        holds = holds | within(lo) | within(hi)
+    wanted = ranges.filter(holds)
+
+    single = wanted.filter(F.col("_min") == F.col("_max"))
+    from_single = single.groupBy(*group).agg(
+        F.max("_n").alias("_n"),
+        *[F.max(F.when(within(idx), F.col("_min"))).alias(f"_{name}_{end}")
+          for name, (lo, hi, _) in bounds.items() for end, idx in (("lo", lo), ("hi", hi))])
+
+    sorted_ranges = wanted.filter(F.col("_min") < F.col("_max")).select(*group, "_b", "_start", "_n")
     in_range = Window.partitionBy(*group, "_b").orderBy("_v")
-    ranked = (binned.join(wanted, [*group, "_b"])
+    ranked = (binned.join(sorted_ranges, [*group, "_b"])
               .select(*group, "_v", "_n", (F.col("_start") + F.row_number().over(in_range) - 1).alias("_i")))
-    picked = ranked.filter(_any_index(bounds))
-    aggs = []
-    for name, (lo, hi, frac) in bounds.items():
-        aggs += [F.max(F.when(F.col("_i") == lo, F.col("_v"))).alias(f"_{name}_lo"),
-                 F.max(F.when(F.col("_i") == hi, F.col("_v"))).alias(f"_{name}_hi"),
-                 F.first(frac).alias(f"_{name}_f")]
-    out = picked.groupBy(*group).agg(*aggs)
-    return out.select(*group, *[
-        (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_f")).alias(n)
-        for n in quantiles])
+    from_sorted = ranked.filter(_any_index(bounds)).groupBy(*group).agg(
+        F.max("_n").alias("_n"),
+        *[F.max(F.when(F.col("_i") == idx, F.col("_v"))).alias(f"_{name}_{end}")
+          for name, (lo, hi, _) in bounds.items() for end, idx in (("lo", lo), ("hi", hi))])
+
+    picked = from_single.unionByName(from_sorted).groupBy(*group).agg(
+        *[F.max(c).alias(c) for c in from_single.columns if c not in group])
+    return picked.select(*group, *[
+        (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * frac).alias(n)
+        for n, (_, _, frac) in bounds.items()])
+
+
+def _rank_bounds(quantiles: dict[str, float]) -> dict[str, tuple[Column, Column, Column]]:
+    """Per quantile: the ranks below and above position q(n-1) and the fraction between."""
+    bounds = {}
+    for name, q in quantiles.items():
+        pos = F.lit(q) * (F.col("_n") - 1)
+        lo = F.floor(pos)
+        bounds[name] = (lo, F.ceil(pos), pos - lo)
+    return bounds
 
 
 def _any_index(bounds: dict) -> Column:

@@ -116,3 +116,17 @@ def test_exact_percentiles_with_ties_tiny_groups_and_a_hot_group(spark):
         vals = np.array([v for gg, v in rows if gg == g])
         for name, q in qs.items():
             assert got[g][name] == pytest.approx(np.quantile(vals, q)), (g, name)
+
+
+def test_exact_percentiles_with_a_value_repeated_in_most_rows(spark):
+    rng = np.random.default_rng(13)
+    hot = [(0, 0.0)] * 5000                                            # one value in most rows of the group
+    rows = hot + [(0, float(v)) for v in rng.exponential(30, 800)] + [(0, -1.0)] * 3
+    rows += [(1, 2.0)] * 50 + [(1, 2.5)]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(7)
+    qs = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99, "p100": 1.0}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", qs, buckets=16).collect()}
+    for g in (0, 1):
+        vals = np.array([v for gg, v in rows if gg == g])
+        for name, q in qs.items():
+            assert got[g][name] == pytest.approx(np.quantile(vals, q)), (g, name)
