@@ -24,13 +24,16 @@ def duplicate_deliveries(dump: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def offset_gaps(dump: DataFrame) -> DataFrame:
+def offset_gaps(dump: DataFrame, block: int = 1_000_000) -> DataFrame:
     """Maximal runs of absent offsets between each partition's first and last offset.
 
     A gap starts after a present offset whose successor is absent, and ends
     before a present offset whose predecessor is absent.  Both ends are found
-    with anti-joins on the coordinate, so no partition is sorted as a whole; only
-    the (few) gap ends are ranked to pair them up.
+    with anti-joins on the coordinate, so no partition is sorted as a whole.
+    Starts and ends alternate along the offsets, so the k-th start pairs with the
+    k-th end; ranks are counted per block of ``block`` offsets and prefixed over
+    blocks, so even a compacted partition with gaps everywhere is ranked in
+    pieces of at most one block.
     """
     keys = ["topic", "partition"]
     present = dump.select(*COORDINATE).distinct()
@@ -44,15 +47,29 @@ def offset_gaps(dump: DataFrame) -> DataFrame:
     ends = (before.join(present, COORDINATE, "left_anti")
             .join(firsts, keys).filter(F.col("offset") >= F.col("_first"))
             .select(*keys, F.col("offset").alias("gap_end")))
-    w_start = Window.partitionBy(*keys).orderBy("gap_start")
-    w_end = Window.partitionBy(*keys).orderBy("gap_end")
-    s = starts.withColumn("_n", F.row_number().over(w_start))
-    e = ends.withColumn("_n", F.row_number().over(w_end))
+    s = _rank_by_blocks(starts, keys, "gap_start", block)
+    e = _rank_by_blocks(ends, keys, "gap_end", block)
     return (s.join(e, [*keys, "_n"])
             .select(*keys, "gap_start", "gap_end",
                     (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")))
 
 
+def _rank_by_blocks(df: DataFrame, keys: list[str], col: str, block: int) -> DataFrame:
+    """Add ``_n``, the 1-based rank of distinct ``col`` values within ``keys``.
+
+    Rows are ranked within blocks of ``block`` values and offset by the count of
+    rows in earlier blocks; the prefix runs over one row per block.
+    """
+    rows = df.withColumn("_blk", F.floor(F.col(col) / F.lit(block)))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (rows.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_c"))
+              .select(*keys, "_blk", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before")))
+    inner = Window.partitionBy(*keys, "_blk").orderBy(col)
+    return (rows.withColumn("_r", F.row_number().over(inner))
+            .join(prefix, [*keys, "_blk"])
+            .select(*df.columns, (F.col("_before") + F.col("_r")).alias("_n")))
+
+
 def latest_before(df: DataFrame, order_col: str, value_col: str, bucket_seconds: int = 3600) -> DataFrame:
     """Add ``_prior_max``: the largest ``value_col`` among rows with a strictly
     smaller ``order_col`` (a timestamp), null for the earliest rows.

@@ -30,6 +30,32 @@ def test_offset_gaps_brute_force(spark):
     assert got == sorted(want)
 
 
+def _brute_gaps(offsets):
+    want = []
+    for (t, p), os_ in offsets.items():
+        present = set(os_)
+        run = None
+        for o in range(min(present), max(present) + 1):
+            if o not in present:
+                run = [o, o] if run is None else [run[0], o]
+            elif run is not None:
+                want.append((t, p, run[0], run[1], run[1] - run[0] + 1))
+                run = None
+    return sorted(want)
+
+
+def test_offset_gaps_ranked_in_small_blocks(spark):
+    rng = np.random.default_rng(21)
+    offsets = {("logs", 0): list(range(0, 400, 2)),                    # compacted: a gap after every offset
+               ("logs", 1): sorted(set(int(o) for o in rng.integers(0, 500, 120))),
+               ("logs", 2): [7, 8, 9, 30, 31, 95, 96, 97, 98, 250]}
+    rows = [(t, p, o) for (t, p), os_ in offsets.items() for o in os_]
+    rows += rows[:20]                                                    # repeated deliveries
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long").repartition(5)
+    got = sorted(tuple(r) for r in offset_gaps(df, block=10).collect())
+    assert got == _brute_gaps(offsets)
+
+
 def test_latest_before_brute_force(spark):
     base = dt.datetime(2025, 1, 1)
     rng = np.random.default_rng(3)
