@@ -68,3 +68,19 @@ def test_batch_read_numbers_lines_across_splits(spark, tmp_path):
         assert sorted(tuple(r) for r in got.collect()) == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_batch_read_without_broadcasting_the_split_table(spark, tmp_path, monkeypatch):
+    from logscope.sources import logfiles
+    monkeypatch.setattr(logfiles, "MAX_BROADCAST_SPLITS", 0)
+    _write(str(tmp_path), final_newline=False)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # tiny test files would be broadcast by size
+    try:
+        got = read_log_files(spark, str(tmp_path))
+        rows = sorted(tuple(r) for r in got.collect())
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
+    assert rows == _expected()
