@@ -7,7 +7,7 @@ Records with identical content but distinct ids are separate requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.logtime import utc_day, utc_floor
@@ -208,6 +208,30 @@ def server_error_bursts(spark: SparkSession, data_dir: str, min_requests: int =
             .withColumn("error_share", F.col("errors_5xx") / F.col("requests"))
             .filter((F.col("requests") >= min_requests) & (F.col("error_share") >= min_error_share)))
 
+def _share_jumps(timed: DataFrame, key: str, bucket_seconds: int, bucket_name: str, errors: Column,
+                 errors_name: str, baseline_buckets: int, min_requests: int, min_jump: float) -> DataFrame:
+    """Buckets of ``key`` whose error share is at least ``min_jump`` above the key's
+    share over the ``baseline_buckets`` buckets before (0 with no earlier traffic).
+
+    The window runs over per-bucket counts, one row per active key-bucket, so its
+    size follows the time span, not the traffic.
+    """
+    per_bucket = (timed.withColumn(bucket_name, utc_floor(F.col("eventTime"), bucket_seconds))
+                  .groupBy(key, bucket_name)
+                  .agg(F.count(F.lit(1)).alias("requests"), F.count_if(errors).alias(errors_name)))
+    before = (Window.partitionBy(key).orderBy(F.unix_seconds(F.col(bucket_name)))
+              .rangeBetween(-baseline_buckets * bucket_seconds, -bucket_seconds))
+    base_requests = F.coalesce(F.sum("requests").over(before), F.lit(0))
+    base_errors = F.coalesce(F.sum(errors_name).over(before), F.lit(0))
+    share = F.col(errors_name) / F.col("requests")
+    baseline_share = F.coalesce(F.try_divide(F.col("_base_errors"), F.col("baseline_requests")), F.lit(0.0))
+    return (per_bucket.select("*", base_requests.alias("baseline_requests"), base_errors.alias("_base_errors"))
+            .select(key, bucket_name, "requests", errors_name, share.alias("error_share"),
+                    "baseline_requests", baseline_share.alias("baseline_share"))
+            .filter((F.col("requests") >= min_requests)
+                    & (F.col("error_share") >= F.col("baseline_share") + min_jump)))
+
+
 def error_bursts_by_server(spark: SparkSession, data_dir: str, baseline_minutes: int = 60,
                            min_requests: int = 5, min_jump: float = 0.25) -> DataFrame:
     """Server-minutes whose 5xx share jumps above the server's own recent share.
@@ -217,24 +241,24 @@ def error_bursts_by_server(spark: SparkSession, data_dir: str, baseline_minutes:
     minute is reported when it has at least ``min_requests`` requests and its
     share is at least ``min_jump`` above the baseline, so a server that always
     fails some requests does not page, while a healthy one that starts failing
-    does.  The window runs over per-minute counts, one row per active
-    server-minute, so its size follows the time span, not the traffic.
+    does.
     """
-    per_minute = (_timed(spark, data_dir).withColumn("minute_start", utc_floor(F.col("eventTime"), 60))
-                  .groupBy("server", "minute_start")
-                  .agg(F.count(F.lit(1)).alias("requests"),
-                       F.count_if(tr.status_between(500, 599)).alias("errors_5xx")))
-    before = (Window.partitionBy("server").orderBy(F.unix_seconds(F.col("minute_start")))
-              .rangeBetween(-baseline_minutes * 60, -60))
-    base_requests = F.coalesce(F.sum("requests").over(before), F.lit(0))
-    base_errors = F.coalesce(F.sum("errors_5xx").over(before), F.lit(0))
-    share = F.col("errors_5xx") / F.col("requests")
-    baseline_share = F.coalesce(F.try_divide(F.col("_base_errors"), F.col("baseline_requests")), F.lit(0.0))
-    return (per_minute.select("*", base_requests.alias("baseline_requests"), base_errors.alias("_base_errors"))
-            .select("server", "minute_start", "requests", "errors_5xx", share.alias("error_share"),
-                    "baseline_requests", baseline_share.alias("baseline_share"))
-            .filter((F.col("requests") >= min_requests)
-                    & (F.col("error_share") >= F.col("baseline_share") + min_jump)))
+    return _share_jumps(_timed(spark, data_dir), "server", 60, "minute_start", tr.status_between(500, 599),
+                        "errors_5xx", baseline_minutes, min_requests, min_jump)
+
+
+def client_error_spikes(spark: SparkSession, data_dir: str, baseline_hours: int = 24,
+                        min_requests: int = 20, min_jump: float = 0.5) -> DataFrame:
+    """Client-hours whose 4xx share jumps far above the client's own recent share.
+
+    The baseline is the 4xx share of the address's requests in the
+    ``baseline_hours`` hours before (0 when it sent none).  An hour with at least
+    ``min_requests`` requests and a share at least ``min_jump`` above the
+    baseline is reported: a scanner probing for paths, or a client release that
+    calls endpoints that do not exist.
+    """
+    return _share_jumps(_timed(spark, data_dir), "ipAddress", 3600, "hour_start", tr.status_between(400, 499),
+                        "errors_4xx", baseline_hours, min_requests, min_jump)
 
 
 def endpoint_latency_regressions(spark: SparkSession, data_dir: str, min_requests: int = 20,
@@ -425,3 +449,19 @@ SELECT endpoint, day, requests, p95_response_time, baseline_p95, baseline_days,
 FROM b
 WHERE baseline_days >= 3 AND p95_response_time > baseline_p95 AND p95_response_time >= baseline_p95 * 1.5
 """
+
+CLIENT_ERROR_SPIKES_SQL = f"""
+WITH m AS (
+  SELECT ipAddress, date_trunc('hour', et) AS hour_start, count(*) AS requests,
+         count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS errors_4xx
+  FROM {_TIMED} GROUP BY ALL),
+b AS (
+  SELECT *, CAST(coalesce(sum(requests) OVER w, 0) AS BIGINT) AS baseline_requests,
+         coalesce(sum(errors_4xx) OVER w, 0) AS base_errors
+  FROM m WINDOW w AS (PARTITION BY ipAddress ORDER BY hour_start
+                      RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING))
+SELECT ipAddress, hour_start, requests, errors_4xx, errors_4xx / requests AS error_share,
+       baseline_requests, coalesce(base_errors / nullif(baseline_requests, 0), 0.0) AS baseline_share
+FROM b
+WHERE requests >= 20 AND errors_4xx / requests >= coalesce(base_errors / nullif(baseline_requests, 0), 0.0) + 0.5
+"""

@@ -138,3 +138,52 @@ def test_endpoint_latency_regressions_brute_force(spark, tmp_path):
     assert got == _brute_regressions(rows)
     assert {(ep, d.day) for ep, d, *_ in got} == {("/cart", 15), ("/cart", 16)}
     assert all(r.ratio == pytest.approx(r.p95_response_time / r.baseline_p95) for r in df.collect())
+
+
+def _brute_client_spikes(rows):
+    counts = defaultdict(lambda: [0, 0])
+    for r in rows:
+        try:
+            t = dt.datetime.strptime(r["dateTime"], "%d/%b/%Y:%H:%M:%S %z").astimezone(dt.timezone.utc)
+        except ValueError:
+            continue
+        key = (r["ipAddress"], t.replace(minute=0, second=0, tzinfo=None))
+        counts[key][0] += 1
+        counts[key][1] += int(r["status"] is not None and 400 <= r["status"] <= 499)
+    out = set()
+    for (ip, hour), (n, e) in counts.items():
+        prior = [(n2, e2) for (i2, h2), (n2, e2) in counts.items()
+                 if i2 == ip and dt.timedelta(hours=1) <= hour - h2 <= dt.timedelta(hours=24)]
+        base_n = sum(p[0] for p in prior)
+        base_share = sum(p[1] for p in prior) / base_n if base_n else 0.0
+        if n >= 20 and e / n >= base_share + 0.5:
+            out.add((ip, hour, n, e, round(e / n, 9), base_n, round(base_share, 9)))
+    return out
+
+
+def test_client_error_spikes_brute_force(spark, tmp_path):
+    rng = np.random.default_rng(17)
+    rows = []
+    for hour in range(30):
+        t = BASE + dt.timedelta(hours=hour)
+        # a steady client with a few 404s, which starts probing missing paths in hour 26
+        for k in range(25):
+            probing = hour == 26 and k < 20
+            rows.append({"ipAddress": "10.1.1.1", "server": "web-a01", "endpoint": "/",
+                         "dateTime": _log_time(t + dt.timedelta(seconds=k * 60)),
+                         "status": 404 if probing or rng.random() < 0.05 else 200, "responseTime": 5})
+        # a client that always fails most requests: no jump after its first hour
+        for k in range(22 if hour % 2 else 0):
+            rows.append({"ipAddress": "10.2.2.2", "server": "web-a01", "endpoint": "/x",
+                         "dateTime": _log_time(t + dt.timedelta(seconds=k), -120),
+                         "status": 403 if k % 5 else 200, "responseTime": 5})
+    rows += [{"ipAddress": None, "server": "web-a01", "endpoint": "/", "dateTime": _log_time(BASE),
+              "status": 400, "responseTime": 1}] * 21
+    rows += [{"ipAddress": "10.1.1.1", "server": "web-a01", "endpoint": "/", "dateTime": "bad",
+              "status": 404, "responseTime": 1}]
+    _write(str(tmp_path), rows)
+    got = {(r.ipAddress, r.hour_start, r.requests, r.errors_4xx, round(r.error_share, 9), r.baseline_requests,
+            round(r.baseline_share, 9))
+           for r in traffic.client_error_spikes(spark, str(tmp_path)).collect()}
+    assert got == _brute_client_spikes(rows)
+    assert ("10.1.1.1", 2) in {(ip, h.hour) for ip, h, *_ in got}
