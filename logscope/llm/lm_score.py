@@ -23,7 +23,7 @@ from logscope.llm.context_mixing import ORDERS, SLOT_BITS, SpellingModel, count_
 from logscope.session import materialize
 
 # Distinct words after which a part of the documents is closed.
-PART_WORDS = 100_000
+PART_WORDS = 250_000
 # Rows whose words are counted before that is checked.
 PART_ROWS = 500
 # Words from which the mixing weights are learned (a hash order picks them); all other
@@ -41,6 +41,15 @@ INDEXED = ("part long, doc_id long, held_out boolean, n_bytes long, words binary
            "word binary, word_no int, uses array<long>")
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers byte by byte, all lowest bytes first, which compresses well if most are small."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def index_words(frames: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.DataFrame]:
     """Documents as numbered words with counts, and each part's words with their uses in the
     training documents of each group.
@@ -72,7 +81,9 @@ def index_words(frames: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.Data
                 counts = np.fromiter(found.values(), np.uint32, len(found))
                 if not held_out:
                     uses.append((group, words, counts))
-                rows.append((part, doc_id, held_out, len(raw), words.tobytes(), counts.tobytes(), None, None, None))
+                order = np.argsort(words)
+                rows.append((part, doc_id, held_out, len(raw), packed(np.diff(words[order], prepend=np.uint32(0))),
+                             packed(counts[order]), None, None, None))
             yield pd.DataFrame(rows, columns=columns)
             if len(numbers) > PART_WORDS:
                 yield close()
@@ -152,26 +163,25 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     model = learn_mixing(spelling_counts(known) if v else np.zeros((ORDERS, 2 << SLOT_BITS), np.int32), sample)
     shared = docs.sparkSession.sparkContext.broadcast((model.table, model.weights, model.refined))
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spelling = SpellingModel(*shared.value)
         for frame in frames:
-            c = frame["c"].to_numpy()
-            spelled = 10.0 ** np.maximum(spelling.log10(frame["word"].tolist()), -290)
-            p = new * spelled + (1 - new) * c / max(n, 1)
-            own = np.stack(frame["by_group"].tolist())[:, used] / np.maximum(np.array(sizes)[used], 1)
-            p = COMMON * p[:, None] + (1 - COMMON) * (new * spelled[:, None] + (1 - new) * own)
-            yield pd.DataFrame({"word": frame["word"], "known": c > 0, "scores": list(np.log10(np.maximum(p, 1e-300))),
-                                "base": np.log10((c + 0.5) / (n + 0.5 * (v + 1)))})
+            spelled = spelling.log10(frame["word"].tolist())
+            yield frame[["word", "by_group"]].assign(spelled=spelled.astype(np.float32))
 
-    scored = words.mapInPandas(score, "word binary, known boolean, scores array<double>, base double")
-    by_part = uses.join(scored, "word").select(F.col("part").alias("of_part"), "word_no", "known", "scores", "base")
+    scored = words.mapInPandas(spell, "word binary, by_group array<long>, spelled float")
+    by_part = uses.join(scored, "word").select(F.col("part").alias("of_part"), "word_no", "by_group", "spelled")
 
     def add_up(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         values = values.sort_values("word_no")
-        table = np.column_stack([np.ones(len(values)), values["known"], values["base"], np.stack(values["scores"].tolist())])
+        by_group = np.stack(values["by_group"].tolist())
+        c, spelled = by_group.sum(axis=1), 10.0 ** np.maximum(values["spelled"].to_numpy(float), -290)
+        own = by_group[:, used] / np.maximum(np.array(sizes)[used], 1)
+        p = new * spelled[:, None] + (1 - new) * (COMMON * (c / max(n, 1))[:, None] + (1 - COMMON) * own)
+        table = np.column_stack([np.ones(len(c)), c > 0, np.log10((c + 0.5) / (n + 0.5 * (v + 1))), np.log10(np.maximum(p, 1e-300))])
         sums = []
-        for w, c in zip(texts["words"], texts["counts"]):
-            words, counts = np.frombuffer(w, np.uint32), np.frombuffer(c, np.uint32)
+        for w, counts in zip(texts["words"], map(unpacked, texts["counts"])):
+            words = unpacked(w).cumsum(dtype=np.int64)
             total = counts @ table[words]
             best = int(np.argmax(total[3:] + np.log10(share)))
             sums.append([*total[:3], np.log10(share[best]) + adapted(table[words, 3 + best], counts, own_words)])
