@@ -61,7 +61,7 @@ def fit_kmeans(records: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
     ``seed + 1``, ...) and the model with the lowest cost is kept.  The restarts
     are independent Spark jobs over the same persisted features and run
     concurrently.  Lloyd iterations run until no centroid moves more than
-    ``tol`` or ``max_iter`` is reached.
+    ``tol``; a fit that has not settled after ``max_iter`` is run again with more.
     """
     vectors = _vectors(records).persist()
     try:
@@ -69,8 +69,13 @@ def fit_kmeans(records: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
             return None
 
         def fit(attempt: int) -> KMeansModel:
-            return KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=tol, initSteps=5,
-                          featuresCol="features").fit(vectors)
+            steps = max_iter
+            while True:
+                model = KMeans(k=k, seed=seed + attempt, maxIter=steps, tol=tol, initSteps=5,
+                               featuresCol="features").fit(vectors)
+                if model.summary.numIter < steps:
+                    return model
+                steps *= 4
 
         with ThreadPoolExecutor(max_workers=max(1, restarts)) as pool:
             models = list(pool.map(fit, range(max(1, restarts))))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from logscope.operators import clustering as km
 from logscope.operators.detect import anomaly_label
 from logscope.schema import RECORD_COLUMNS
-from logscope.session import job_folder
-from logscope.sinks.tables import path_exists
+from logscope.session import checkpoint_root
+from logscope.sinks.tables import overwrite_partitions, path_exists
 from logscope.sources.tables import read_table
 
 DEFAULT_MODEL = "km-2025-02-16"
@@ -35,11 +35,16 @@ def _scored(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
     return km.score(_records(spark, data_dir), centroids)
 
 
+def model_store(spark: SparkSession) -> str:
+    """The shared folder where jobs save models and later ones find them."""
+    return f"{checkpoint_root(spark)}/logscope/models"
+
+
 def save_model(spark: SparkSession, centroids: DataFrame, store: str, model_id: str, k: int) -> None:
-    """Append a fitted model's centroids to the centroid table at ``store``."""
+    """Write a fitted model's centroids to the centroid table at ``store``, replacing one of that name."""
     rows = centroids.select(F.lit(model_id).alias("model_id"), F.current_timestamp().alias("trained_at"),
                             F.lit(k).alias("k"), "cluster", "status", "bytes", "responseTime")
-    rows.write.mode("append").partitionBy("model_id").parquet(store)
+    overwrite_partitions(rows, store, ["model_id"])
 
 
 def load_model(spark: SparkSession, store: str, model_id: str) -> DataFrame | None:
@@ -61,7 +66,7 @@ def fit_clusters(spark: SparkSession, data_dir: str, k: int = km.DEFAULT_K, seed
     """Fit k-means on all complete records, save it under ``model_id`` and return its centroids."""
     model = km.fit_kmeans(_records(spark, data_dir), k, seed)
     centroids = km.model_centroids(spark, model)
-    save_model(spark, centroids, store or job_folder(spark, "models"), model_id, k)
+    save_model(spark, centroids, store or model_store(spark), model_id, k)
     return centroids
 
 
@@ -75,7 +80,7 @@ def load_or_fit_model(spark: SparkSession, data_dir: str, model_id: str = DEFAUL
     given = saved_centroids(spark, data_dir, model_id)
     if not given.isEmpty():
         return given
-    store = store or job_folder(spark, "models")
+    store = store or model_store(spark)
     stored = load_model(spark, store, model_id)
     if stored is not None:
         return stored

@@ -9,11 +9,11 @@ from logscope.operators import parse
 from logscope.operators.codec import encode_messages as encode
 from logscope.operators.detect import threshold_anomalies
 from logscope.plans.sqltext import ANOMALY_SQL, PARSED_LINES_SQL
-from logscope.sources.tables import read_table
+from logscope.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines").select("file", "line_no", "value")
+    return spread(read_table(spark, data_dir, "log_lines").select("file", "line_no", "value"))
 
 
 def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:

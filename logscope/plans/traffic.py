@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logscope.functions.logtime import utc_day, utc_floor
 from logscope.operators import traffic as tr
 from logscope.operators.detect import anomaly_flag, over_size, over_time
-from logscope.operators.heavy_hitters import heavy_hitters
+from logscope.operators.frequent import frequent_values
 from logscope.plans.sqltext import ANOMALY_SQL, event_time_sql
 from logscope.sources.tables import read_table
 
@@ -166,7 +166,7 @@ def approx_distinct_clients_hourly(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_top_endpoints(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
     """Endpoints holding at least ``support`` of all records, found in one pass."""
-    return heavy_hitters(_records(spark, data_dir), "endpoint", support=support, error=support / 10)
+    return frequent_values(_records(spark, data_dir), "endpoint", support)
 
 
 def referrer_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

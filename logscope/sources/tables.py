@@ -10,23 +10,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before per-row work.
+    """Spread an input that is read as a single split over all cores before costly per-row work.
 
-    A table stored as one small file scans as a single task, which would run
-    the per-row parsing of every job serially.  Only such inputs (fewer scan
-    partitions than the session's default parallelism) are redistributed;
-    large inputs already arrive in many splits and are left as they are, so
-    no shuffle is added at scale.
+    Such an input holds less than ``spark.sql.files.maxPartitionBytes``; a larger
+    one arrives in several splits and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<data_dir>/<name>.parquet``, spread over the cores."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """The table ``name`` stored as ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,

@@ -27,7 +27,7 @@ from logscope.sinks import store
 from logscope.sinks.messages import publish_to_folder, publish_to_kafka
 from logscope.sinks.tables import merge_by_key, write_batch
 from logscope.sources.tables import spread
-from logscope.streaming.monitor import distinct_coordinates
+from logscope.streaming.coordinates import first_deliveries
 from logscope.streaming.runner import start
 
 
@@ -96,7 +96,8 @@ def message_landing(messages: DataFrame, root: str, trigger_seconds: float | Non
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_messages(spread(batch)).persist()
+        fresh = first_deliveries(batch, f"{root}/seen", batch_id)
+        classified = classify_messages(spread(fresh)).persist()
         try:
             if classified.isEmpty():
                 return
@@ -107,7 +108,7 @@ def message_landing(messages: DataFrame, root: str, trigger_seconds: float | Non
         finally:
             classified.unpersist()
 
-    return start(distinct_coordinates(messages), process, f"{root}/_checkpoint", trigger_seconds)
+    return start(messages, process, f"{root}/_checkpoint", trigger_seconds)
 
 
 def anomaly_upsert(spark: SparkSession, messages: DataFrame, root: str,

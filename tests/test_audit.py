@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from logscope.operators.heavy_hitters import heavy_hitters
+from logscope.operators.frequent import frequent_values
 from logscope.operators.topic_audit import latest_before, offset_gaps
 from logscope.operators.traffic import exact_percentiles
 from logscope.plans import topic
@@ -100,12 +100,12 @@ def test_late_messages_brute_force(spark, sf0001):
         assert got[k] == pytest.approx(want[k])
 
 
-def test_heavy_hitters_guarantees(spark):
+def test_frequent_values_guarantees(spark):
     rng = np.random.default_rng(11)
     values = [str(v) for v in rng.choice([f"/hot/{i}" for i in range(5)], 3000)] + [f"/tail/{i}" for i in range(4000)]
     values += ["/warm"] * 100
     df = spark.createDataFrame([(v,) for v in values], "endpoint string").repartition(6)
-    got = {r["endpoint"]: r["estimate"] for r in heavy_hitters(df, "endpoint", 0.01, 0.001).collect()}
+    got = {r["endpoint"]: r["estimate"] for r in frequent_values(df, "endpoint", 0.01).collect()}
     n = len(values)
     true = Counter(values)
     for e, c in true.items():

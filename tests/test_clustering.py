@@ -111,3 +111,12 @@ def test_unknown_model_is_fitted_saved_and_reloaded(spark, sf0001, tmp_path):
     fitted = sorted(tuple(r) for r in clusters.load_or_fit_model(spark, sf0001, "new-model", store=store).collect())
     loaded = sorted(tuple(r) for r in clusters.load_model(spark, store, "new-model").collect())
     assert fitted == loaded and 0 < len(fitted) <= 10
+
+
+def test_saved_model_is_found_and_replaced(spark, sf0001, tmp_path):
+    store = str(tmp_path / "models")
+    first = clusters.load_or_fit_model(spark, sf0001, "new-model", store, k=3).collect()
+    assert sorted(clusters.load_or_fit_model(spark, sf0001, "new-model", store, k=3).collect()) == sorted(first)
+    clusters.fit_clusters(spark, sf0001, k=3, model_id="new-model", store=store)
+    assert clusters.load_model(spark, store, "new-model").count() == 3
+    assert clusters.model_store(spark) == clusters.model_store(spark)

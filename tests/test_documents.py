@@ -60,27 +60,26 @@ FIELDS = "ipAddress string, dateTime string, request string, endpoint string, pr
 
 
 def test_alert_text(spark):
-    # A made-up anomaly row for the test.
-    row = ("127.0.0.1", "27/Dec/2037:12:00:00 +0530", "GET", "/api/test", "HTTP/1.1", 200, 200000, "-",
-           None, 80000)
+    row = ("198.51.100.7", "14/Feb/2024:21:05:09 +0100", "GET", "/reports/42.csv", "HTTP/1.1", 200, 734512, "-",
+           None, 120450)
     out = render_alerts(spark.createDataFrame([row], FIELDS)).collect()[0]
     assert out["subject"] == "Anomaly Detected"
-    assert out["body"] == ("An anomaly has been detected: IP Address: 127.0.0.1\n"
-                           "Time Stamp: 27/Dec/2037:12:00:00 +0530\nRequest: GET\nEndpoint: /api/test\n"
-                           "Protocol: HTTP/1.1\nStatus: 200\nBytes: 200000\nReferrer: -\n"
-                           "User Agent: null\nResponse Time: 80000\n\n")
+    assert out["body"] == ("An anomaly has been detected: IP Address: 198.51.100.7\n"
+                           "Time Stamp: 14/Feb/2024:21:05:09 +0100\nRequest: GET\nEndpoint: /reports/42.csv\n"
+                           "Protocol: HTTP/1.1\nStatus: 200\nBytes: 734512\nReferrer: -\n"
+                           "User Agent: null\nResponse Time: 120450\n\n")
 
 
 def test_documents_and_bulk_lines(spark):
-    row = ("127.0.0.1", "27/Dec/2037:12:00:00 +0530", "GET", "/api/test", "HTTP/1.1", 200, 200000, None,
+    row = ("198.51.100.7", "14/Feb/2024:21:05:09 +0100", "GET", "/reports/42.csv", "HTTP/1.1", 200, 734512, None,
            "UA", None)
     docs = anomaly_documents(spark.createDataFrame([row], FIELDS), "2025-04-07 00:00:00")
     d = docs.collect()[0]
     assert docs.columns == ["ipAddress", "logDateTime", "timeStamp", "request", "endpoint", "protocol",
                             "status", "bytes", "referrer", "userAgent", "responseTime"]
-    assert d["logDateTime"] == dt.datetime(2037, 12, 27, 12) and d["timeStamp"] == dt.datetime(2025, 4, 7)
+    assert d["logDateTime"] == dt.datetime(2024, 2, 14, 21, 5, 9) and d["timeStamp"] == dt.datetime(2025, 4, 7)
     lines = bulk_index_lines(docs).collect()
     assert json.loads(lines[0]["value"]) == {"index": {"_index": "serveranomalies"}}
     body = json.loads(lines[1]["value"])
     assert list(body) == docs.columns
-    assert body["logDateTime"] == "2037-12-27T12:00:00" and body["referrer"] is None
+    assert body["logDateTime"] == "2024-02-14T21:05:09" and body["referrer"] is None

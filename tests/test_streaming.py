@@ -10,6 +10,7 @@ from logscope.sinks.tables import merge_by_key, write_batch
 from logscope.sources.tables import stream_table
 from logscope.sources.topic import stream_topic
 from logscope.streaming import landing, metrics, monitor
+from logscope.streaming.coordinates import first_deliveries
 
 RECORD = {"ipAddress": "10.0.0.1", "dateTime": "06/Jan/2025:10:00:00 +0000", "request": "GET",
           "endpoint": "/a", "protocol": "HTTP/1.1", "status": 200, "bytes": 5, "referrer": "-",
@@ -48,6 +49,22 @@ def test_anomaly_monitor_restart_and_copies(spark, tmp_path):
     assert spark.read.parquet(f"{root}/quarantine").count() == 1
 
 
+def test_late_files_lose_no_message(spark, tmp_path):
+    topic_dir, root = str(tmp_path / "topic"), str(tmp_path / "landing")
+    for rows in ([_msg(10, 600), _msg(11, 601)], [_msg(1, 0), _msg(2, 1), _msg(10, 600)], []):
+        if rows:  # the second file is ten hours older in broker time and repeats a record
+            _land(spark, topic_dir, rows)
+        landing.message_landing(stream_topic(spark, dump_dir=topic_dir, dump_name="*"), root, None).awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(f"{root}/records").collect()) == [1, 2, 10, 11]
+
+
+def test_replayed_batch_keeps_its_first_deliveries(spark, tmp_path):
+    path, batch = str(tmp_path / "seen"), spark.createDataFrame([(0, 1), (0, 1), (0, 2)], "partition int, offset long")
+    for _ in range(2):
+        assert first_deliveries(batch, path, 0).count() == 2
+    assert first_deliveries(batch, path, 1).count() == 0
+
+
 def test_stream_equals_batch_on_topic(spark, sf0001, tmp_path):
     root = str(tmp_path / "landing")
     landing.message_landing(stream_topic(spark, dump_dir=sf0001), root, None).awaitTermination()
