@@ -44,16 +44,3 @@ def rejected_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")
     cols = parsed_line_columns(F.col("value"), pattern)
     return select_where(lines, ~cols["accepted"],
                         [*[F.col(k) for k in keep], F.col("value"), cols["reason"].alias("reason")])
-
-
-def split_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no"),
-                pattern: str = ACCESS_LINE_PATTERN) -> tuple[DataFrame, DataFrame]:
-    """Parsed records and rejected lines from one classification.
-
-    Callers writing both outputs should persist the input (or run this inside a
-    streaming micro-batch that is persisted) so the lines are read once.
-    """
-    classified = classify_lines(lines, pattern=pattern)
-    parsed = classified.filter(F.col("accepted")).select(*keep, *RECORD_COLUMNS)
-    rejected = classified.filter(~F.col("accepted")).select(*keep, "value", "reason")
-    return parsed, rejected

@@ -33,11 +33,15 @@ def load_projection(spark: SparkSession, data_dir: str, lookback: int = 24, hori
 
 
 def load_warnings(spark: SparkSession, data_dir: str, capacity: float = FLEET_CAPACITY,
-                  lookback: int = 24, horizon: int = 6) -> DataFrame:
-    """Hours whose fleet requests or projection reach ``capacity``."""
+                  lookback: int = 24, horizon: int = 6, alerts: str | None = None) -> DataFrame:
+    """Hours whose fleet requests or projection reach ``capacity``.
+
+    They are written to a new alert table at ``alerts`` (by default a folder of the job's own)
+    and read from there.
+    """
     series = cap.filled_series(_hourly(spark, data_dir))
     flagged = cap.warnings(cap.projection(series, lookback, horizon), capacity)
-    return flagged.select("window_start", "requests", "projected", "reason")
+    return materialize(flagged.select("window_start", "requests", "projected", "reason"), "load-alerts", alerts)
 
 
 def load_warnings_by_server(spark: SparkSession, data_dir: str, capacity: float = SERVER_CAPACITY,

@@ -9,6 +9,7 @@ from logscope.operators import parse
 from logscope.operators.codec import encode_messages as encode
 from logscope.operators.detect import threshold_anomalies
 from logscope.plans.sqltext import ANOMALY_SQL, PARSED_LINES_SQL
+from logscope.session import materialize
 from logscope.sources.tables import read_table, spread
 
 
@@ -21,9 +22,13 @@ def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.parse_access_logs(_lines(spark, data_dir))
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines the grammar turns away, unchanged, with reason 'format' or 'overflow'."""
-    return parse.rejected_lines(_lines(spark, data_dir))
+def rejected_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Lines the grammar turns away, unchanged, with reason 'format' or 'overflow'.
+
+    They are written to a new quarantine table at ``quarantine`` (by default a folder of the
+    job's own) and read from there.
+    """
+    return materialize(parse.rejected_lines(_lines(spark, data_dir)), "rejected-lines", quarantine)
 
 
 def detect_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

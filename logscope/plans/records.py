@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope.operators import documents as docs
 from logscope.operators.codec import as_topic_messages
 from logscope.operators.detect import threshold_anomalies as flag
 from logscope.plans.sqltext import ANOMALY_SQL, event_time_sql, wall_clock_sql
-from logscope.session import job_folder
+from logscope.session import checkpoint_root, job_folder, materialize
 from logscope.sinks import outbox, store
 from logscope.sinks.messages import publish_to_folder, publish_to_kafka, read_message_folder, write_bulk_text
 from logscope.sources.tables import read_table
@@ -82,15 +85,10 @@ def export_index_bulk(spark: SparkSession, data_dir: str,
 
 def write_anomaly_store(spark: SparkSession, data_dir: str,
                         ingest_time: str = DEFAULT_INGEST_TIME) -> DataFrame:
-    """Store the anomaly documents as one batch, then write that batch again.
-
-    The second write replaces the first, so the store holds each document once.
-    Returns the store content with ``log_date``.
-    """
+    """Store the anomaly documents as one batch; returns the store content with ``log_date``."""
     path = job_folder(spark, "anomaly-store")
     documents = docs.anomaly_documents(flag(_records(spark, data_dir)), ingest_time)
     store.write_anomaly_store(documents, path, batch_id=0)
-    store.write_anomaly_store(documents, path, batch_id=0)
     return store.read_anomaly_store(spark, path).drop("batch_id")
 
 
@@ -106,40 +104,42 @@ def alert_outbox(spark: SparkSession, data_dir: str, sender: str = DEFAULT_SENDE
 
 def deliver_alerts(spark: SparkSession, data_dir: str, sender: str = DEFAULT_SENDER,
                    recipient: str = DEFAULT_RECIPIENT) -> DataFrame:
-    """Deliver the outbox alerts into a mail pickup folder; one receipt per alert."""
+    """Deliver the outbox alerts into a mail pickup folder; one receipt per alert.
+
+    The alerts are sent while the receipts are written, so reading the receipts sends nothing.
+    """
     root = job_folder(spark, "delivery")
     alerts = outbox.alert_rows(flag(_records(spark, data_dir)), sender, recipient)
     outbox.write_outbox(alerts, f"{root}/outbox", batch_id=0)
     pending = spark.read.parquet(f"{root}/outbox")
-    return outbox.deliver_alerts(pending, outbox.PickupFolderSender(f"{root}/pickup"))
-
-
-def _filled_store(spark: SparkSession, data_dir: str, name: str, ingest_time: str) -> DataFrame:
-    path = job_folder(spark, "store-table")
-    store.create_anomaly_store(spark, name, path)
-    documents = docs.anomaly_documents(flag(_records(spark, data_dir)), ingest_time)
-    store.write_anomaly_store(documents, path, batch_id=0)
-    spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    return materialize(outbox.deliver_alerts(pending, outbox.PickupFolderSender(f"{root}/pickup")), "receipts")
 
 
 def create_anomaly_store(spark: SparkSession, data_dir: str, name: str = "serveranomalies",
                          ingest_time: str = DEFAULT_INGEST_TIME) -> DataFrame:
-    """Create the store table in the catalog if absent, store the anomalies of
-    the records in it and return the table."""
-    return _filled_store(spark, data_dir, name, ingest_time)
+    """Create the store table in the catalog if absent and store the anomalies of the records in it.
+
+    Each ``data_dir`` is a batch of its own, numbered by a checksum of its name: storing it
+    again replaces its documents and leaves those of other folders.  Returns the batch.
+    """
+    store.create_anomaly_store(spark, name, f"{checkpoint_root(spark)}/logscope/stores/{name}")
+    documents = docs.anomaly_documents(flag(_records(spark, data_dir)), ingest_time)
+    return store.add_to_anomaly_store(documents, name, zlib.crc32(data_dir.rstrip("/").encode()))
 
 
-def drop_anomaly_store(spark: SparkSession, data_dir: str, name: str = "serveranomalies",
-                       ingest_time: str = DEFAULT_INGEST_TIME) -> DataFrame:
-    """Create and fill the store, then drop its catalog entry.
+def drop_anomaly_store(spark: SparkSession, data_dir: str, ingest_time: str = DEFAULT_INGEST_TIME) -> DataFrame:
+    """Fill a temporary store with the records' anomalies, then drop it with its files.
 
-    Returns one row: the table name, its document count before the drop, and
-    whether the catalog still lists it.
+    The store is a managed table with a new name, so no other store is touched.  Returns one
+    row: the table name, whether it existed, its document count before the drop, and whether
+    the catalog still lists it.
     """
-    documents = _filled_store(spark, data_dir, name, ingest_time).count()
+    name = f"serveranomalies_{uuid.uuid4().hex[:12]}"
+    store.create_anomaly_store(spark, name)
+    documents = docs.anomaly_documents(flag(_records(spark, data_dir)), ingest_time)
+    stored = store.add_to_anomaly_store(documents, name, batch_id=0).count()
     existed = store.drop_anomaly_store(spark, name)
-    return spark.createDataFrame([(name, existed, documents, spark.catalog.tableExists(name))],
+    return spark.createDataFrame([(name, existed, stored, spark.catalog.tableExists(name))],
                                  "table string, existed boolean, documents long, exists_now boolean")
 
 

@@ -38,9 +38,13 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return codec.decode_messages(_topic(spark, data_dir))
 
 
-def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages of topic 'logs' that are not valid records, with a reason."""
-    return codec.rejected_messages(_topic(spark, data_dir))
+def rejected_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Messages of topic 'logs' that are not valid records, with a reason.
+
+    They are written to a new quarantine table at ``quarantine`` (by default a folder of the
+    job's own) and read from there.
+    """
+    return materialize(codec.rejected_messages(_topic(spark, data_dir)), "rejected-messages", quarantine)
 
 
 def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +115,9 @@ def late_messages(spark: SparkSession, data_dir: str, delay_hours: float = 6.0)
     """Valid records more than ``delay_hours`` older than the newest event seen
     before them in broker time: those a watermark of that delay would drop."""
     timed = _valid_timed(spark, data_dir).filter(F.col("event_time").isNotNull())
-    seen = audit.latest_before(timed.select("partition", "offset", "timestamp", "event_time"),
-                               "timestamp", "event_time")
+    # The running maximum reads its input several times, so the decoded times are stored once.
+    timed = materialize(timed.select("partition", "offset", "timestamp", "event_time"), "message-times")
+    seen = audit.latest_before(timed, "timestamp", "event_time")
     lateness = seconds_between(F.col("_prior_max"), F.col("event_time"))
     return (seen.withColumn("lateness_seconds", lateness)
             .filter(F.col("lateness_seconds") > delay_hours * 3600)
@@ -162,10 +167,6 @@ SELECT "partition", "offset", timestamp,
 FROM ({READ_MESSAGES_SQL}) WHERE {_VALIDITY}
 """
 
-REJECTED_MESSAGE_KEYS_SQL = f"""
-SELECT "partition", "offset", value FROM ({READ_MESSAGES_SQL}) WHERE NOT {_VALIDITY}
-"""
-
 MESSAGE_QUALITY_HOURLY_SQL = f"""
 SELECT date_trunc('hour', CAST(c.timestamp AS TIMESTAMP)) AS window_start, count(*) AS messages,
        count(d."offset") AS valid, count(*) - count(d."offset") AS invalid,

@@ -24,7 +24,6 @@ RECORD_FIELDS: list[tuple[str, T.DataType]] = [
 RECORD_COLUMNS = [name for name, _ in RECORD_FIELDS]
 TEXT_FIELDS = [name for name, t in RECORD_FIELDS if isinstance(t, T.StringType)]
 INT_FIELDS = [name for name, t in RECORD_FIELDS if isinstance(t, T.IntegerType)]
-RECORD_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RECORD_FIELDS])
 
 # Stored anomaly document: dateTime is replaced by the parsed wall clock
 # (logDateTime) and the ingestion time (timeStamp).
@@ -44,13 +43,6 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField("responseTime", T.IntegerType()),
 ])
 
-# A raw log line: its file, 1-based position and text.
-LINE_SCHEMA = T.StructType([
-    T.StructField("file", T.StringType(), False),
-    T.StructField("line_no", T.LongType(), False),
-    T.StructField("value", T.StringType(), False),
-])
-
 # A landed broker record of the message topic.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -60,29 +52,3 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
-
-# Typed request records as landed by an earlier ingest.
-ACCESS_RECORD_SCHEMA = T.StructType(
-    [T.StructField("record_id", T.LongType()),
-     T.StructField("ingested_at", T.TimestampType()),
-     T.StructField("server", T.StringType())]
-    + [T.StructField(n, t) for n, t in RECORD_FIELDS])
-
-# Saved cluster model centroids over (status, bytes, responseTime).
-CENTROID_SCHEMA = T.StructType([
-    T.StructField("model_id", T.StringType()),
-    T.StructField("trained_at", T.TimestampType()),
-    T.StructField("k", T.IntegerType()),
-    T.StructField("cluster", T.IntegerType()),
-    T.StructField("status", T.DoubleType()),
-    T.StructField("bytes", T.DoubleType()),
-    T.StructField("responseTime", T.DoubleType()),
-])
-
-# E-mail alert as written to the outbox.
-ALERT_SCHEMA = T.StructType([
-    T.StructField("sender", T.StringType()),
-    T.StructField("recipient", T.StringType()),
-    T.StructField("subject", T.StringType()),
-    T.StructField("body", T.StringType()),
-])

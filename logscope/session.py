@@ -64,13 +64,13 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/logscope/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` once to a new folder, by default under the checkpoint root, and read it back.
 
     Cuts the lineage like a reliable checkpoint, but computes ``df`` only once
     (an RDD checkpoint recomputes its input unless it is also cached), and the
     result survives the loss of any executor.
     """
-    path = job_folder(df.sparkSession, name)
+    path = path or job_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

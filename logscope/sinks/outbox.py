@@ -8,12 +8,12 @@ at least once: a retried task may send an alert again.
 
 from __future__ import annotations
 
-import os
 import uuid
 from email.message import EmailMessage
 from typing import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +38,8 @@ class PickupFolderSender:
     """Delivers each alert as an RFC 5322 message file in a pickup folder.
 
     Mail servers that watch a pickup folder send such files on; without one the
-    folder is an inspectable record of what would have been sent.
+    folder is an inspectable record of what would have been sent.  The folder is a path or
+    URI of a file system that all executors share.
     """
 
     def __init__(self, folder: str):
@@ -50,9 +51,9 @@ class PickupFolderSender:
         msg["To"] = recipient
         msg["Subject"] = subject
         msg.set_content(body)
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"{uuid.uuid4().hex}.eml")
-        with open(name, "wb") as out:
+        files, folder = fs.FileSystem.from_uri(self.folder)
+        files.create_dir(folder, recursive=True)
+        with files.open_output_stream(f"{folder}/{uuid.uuid4().hex}.eml") as out:
             out.write(bytes(msg))
 
 

@@ -45,6 +45,18 @@ def create_anomaly_store(spark: SparkSession, name: str, path: str | None = None
     return spark.table(name)
 
 
+def add_to_anomaly_store(documents: DataFrame, name: str, batch_id: int) -> DataFrame:
+    """Write one batch of documents to the store table ``name`` and return that batch.
+
+    The batch replaces all documents stored under its number before, and no others.
+    """
+    rows = with_store_date(documents.select(*DOCUMENT_COLUMNS))
+    spark = documents.sparkSession
+    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (batch_id = {int(batch_id)}, log_date) SELECT * FROM {{rows}}",
+              rows=rows)
+    return spark.table(name).filter(F.col("batch_id") == batch_id)
+
+
 def drop_anomaly_store(spark: SparkSession, name: str) -> bool:
     """Drop the store's catalog entry if present; returns whether it existed.
 

@@ -66,6 +66,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     if not path_exists(spark, path):
         overwrite_partitions(updates, path, [partition_col])
         return
+    updates = materialize(updates, "updates")
     touched_df = updates.select(partition_col).distinct()
     touched = [r[0] for r in touched_df.limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
     if len(touched) > MAX_TOUCHED_PARTITIONS:
