@@ -8,6 +8,8 @@ its site's, the more so the less groups of that level differ.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +25,10 @@ KEEP = 0.5
 
 def text_features(text: Column) -> list[Column]:
     """Shares of symbols, capitals and exclamation marks, of sentences and words that are not
-    repeated, mean word length and the logarithm of the word count."""
+    repeated (A-Z as a-z), mean word length and the logarithm of the word count."""
     def share(chars: str) -> Column:
         return 1 - F.length(F.translate(text, chars, "")) / F.greatest(F.length(text), F.lit(1))
-    sentences, words = F.split(text, r"[.\n]+\s*"), F.split(single_spaced(F.lower(text)), " ")
+    sentences, words = F.split(text, r"[.\n]+\s*"), F.split(single_spaced(F.translate(text, ascii_uppercase, ascii_lowercase)), " ")
     n = F.greatest(word_count(text), F.lit(1))
     values = [share("%$&*#|<>{}=_~^"), share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), share("!"),
               F.size(F.array_distinct(sentences)) / F.size(sentences), F.size(F.array_distinct(words)) / F.size(words),
