@@ -18,6 +18,12 @@ def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
 
+def _is_byte(number: Column) -> Column:
+    """Whether the digits, leading zeros aside, are 255 at most; texts of equal length compare like numbers."""
+    plain = F.ltrim(number, F.lit("0"))
+    return (F.length(plain) < 3) | ((F.length(plain) == 3) & (plain <= "255"))
+
+
 def luhn(number: Column) -> Column:
     """Whether the digits pass the Luhn check: every second one from the right counts double."""
     def add(total: Column, i: Column) -> Column:
@@ -59,8 +65,7 @@ MAIL = "A-Za-z0-9._%+-"
 KINDS = [
     Kind("email", rf"(?:(?<![{MAIL}])|\G)[{MAIL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", None, "mail|contact|write"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
-         lambda m: F.forall(F.split(m, r"\."), lambda p: F.length(F.ltrim(F.lit("0"), p)).between(0, 3)
-                            & (F.coalesce(F.try_to_number(F.right(p, F.lit(3)), F.lit("999")), F.lit(0)) <= 255)),
+         lambda m: F.forall(F.split(m, r"\."), _is_byte),
          "address|host|server|ip"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){12}",
          lambda m: F.length(_digits(m)).between(13, 19) & luhn(_digits(m)), "card|visa|credit|payment"),

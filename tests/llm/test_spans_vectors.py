@@ -25,7 +25,7 @@ def base_spans(text):
 
 def test_spans_match_plain_patterns(spark, odd_docs, no_docs):
     rng = random.Random(6)
-    texts = [TEXT, "0000.01.002.0003 99999999999999999999.1.1.1", "1." * 50 + "1"]
+    texts = [TEXT, "0000.01.002.0003 99999999999999999999.1.1.1", "1." * 50 + "1", "1001.2.3.4 1.2.3.00255 1.2.0256.4 99.2.3.1000"]
     texts += ["".join(rng.choices("a@.1 -+(9:4_%", k=200)) for _ in range(300)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.spans for r in personal_data.find_personal_data(rows).collect()}
