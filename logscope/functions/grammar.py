@@ -6,8 +6,8 @@ request, endpoint, protocol, status, bytes, referrer, the quoted user-agent
 text and responseTime.  ``\\w``, ``\\d`` and ``\\s`` are ASCII classes.
 
 The pattern is evaluated once per line: a matching line is rewritten into its
-groups joined by a control character, which is then split.  That is one regex
-pass instead of one per extracted group.
+groups joined by double quotes, which is then split.  That is one regex pass
+instead of one per extracted group.
 """
 
 from __future__ import annotations
@@ -22,9 +22,17 @@ ACCESS_LINE_PATTERN = (
     r'\s*"(-|http://[\w./-]*)\s*(".*")\s*(\d+)[^"]*$'
 )
 
+# The same groups with any client address form, user name, method, path, HTTP version, signed
+# offset and referrer, and '-' for no bytes: ordinary requests that the grammar above rejects.
+WIDER_LINE_PATTERN = (
+    r'^\s*([\w.:]+)\s+\S+\s+\S+\s*\[(\d{2}/\w+/\d{4}(?::\d{2}){3} [+-]\d{4})\]'
+    r'\s*"([A-Z]+)\s+([^\s"]+)\s+(HTTP/\d(?:\.\d)?)\s*"\s*(\d{3})\s+(\d+|-)'
+    r'\s*"([^"]*)(".*")\s*(\d+)[^"]*$'
+)
+
 # Group separator for the packed form.  Only the user-agent group may contain it,
 # and that group is packed last, so a bounded split keeps it whole.
-_SEP = "\u0001"
+_SEP = '"'
 _PACK_ORDER = (1, 2, 3, 4, 5, 6, 7, 8, 10, 9)
 _PACKED = _SEP.join(f"${g}" for g in _PACK_ORDER)
 
@@ -52,7 +60,7 @@ def parsed_line_columns(value: Column, pattern: str = ACCESS_LINE_PATTERN) -> di
     status = part(5).try_cast("int")
     size = part(6).try_cast("int")
     rtime = part(8).try_cast("int")
-    fits = status.isNotNull() & size.isNotNull() & rtime.isNotNull()
+    fits = status.isNotNull() & (size.isNotNull() | (part(6) == "-")) & rtime.isNotNull()
     accepted = matched & F.coalesce(fits, F.lit(False))
     reason = (F.when(accepted, F.lit(None).cast("string"))
               .when(matched, F.lit(REASON_OVERFLOW))

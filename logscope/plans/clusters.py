@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from logscope.operators import clustering as km
 from logscope.operators.detect import anomaly_label
+from logscope.operators.traffic import with_event_time
 from logscope.schema import RECORD_COLUMNS
 from logscope.session import checkpoint_root
 from logscope.sinks.tables import overwrite_partitions, path_exists
 from logscope.sources.tables import read_table
 
 DEFAULT_MODEL = "km-2025-02-16"
+# Stands for the model that the last refresh kept.
+CURRENT_MODEL = "current"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +59,14 @@ def load_model(spark: SparkSession, store: str, model_id: str) -> DataFrame | No
     return rows if not rows.isEmpty() else None
 
 
+def current_model(spark: SparkSession, store: str) -> str:
+    """Name of the model that the last refresh kept, else the default model's."""
+    kept = f"{store}-kept"
+    if not path_exists(spark, kept):
+        return DEFAULT_MODEL
+    return spark.read.parquet(kept).agg(F.max_by("model_id", "kept_at")).first()[0]
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """[status, bytes, responseTime] as doubles for each complete record."""
     return km.assemble_features(_records(spark, data_dir))
@@ -75,18 +86,49 @@ def load_or_fit_model(spark: SparkSession, data_dir: str, model_id: str = DEFAUL
     """The centroids saved under ``model_id``; fitted and saved only when none exist.
 
     The given ``model_centroids`` table is looked up first, then the job's own
-    centroid ``store``.
+    centroid ``store``.  The name 'current' stands for the model that the last refresh kept.
     """
+    store = store or model_store(spark)
+    if model_id == CURRENT_MODEL:
+        model_id = current_model(spark, store)
     given = saved_centroids(spark, data_dir, model_id)
     if not given.isEmpty():
         return given
-    store = store or model_store(spark)
     stored = load_model(spark, store, model_id)
     if stored is not None:
         return stored
     return fit_clusters(spark, data_dir, k, model_id=model_id, store=store)
 
 
+def refresh_cluster_model(spark: SparkSession, data_dir: str, cutoff: str = "2025-03-24", k: int = km.DEFAULT_K,
+                          store: str | None = None) -> DataFrame:
+    """Refit the detector on the records before ``cutoff`` and keep the model that fits later ones best.
+
+    The new model, saved as ``km-<cutoff>``, and all models saved before the cutoff are judged by
+    the mean squared distance of the later records to their nearest centroid.  Later runs load
+    the kept model under the name 'current'.
+    """
+    store = store or model_store(spark)
+    start = F.to_timestamp(F.lit(f"{cutoff}T00:00:00Z"))
+    timed = with_event_time(_records(spark, data_dir)).filter(km.complete())
+    new_id = f"km-{cutoff}"
+    fitted = km.model_centroids(spark, km.fit_kmeans(timed.filter(F.col("eventTime") < start), k))
+    save_model(spark, fitted, store, new_id, k)
+
+    saved = read_table(spark, data_dir, "model_centroids").filter(F.col("trained_at") < start).select("model_id").distinct()
+    models = {r.model_id: km.read_centroids(saved_centroids(spark, data_dir, r.model_id)) for r in saved.collect()}
+    models[new_id] = km.read_centroids(fitted)
+    names = sorted(models)
+    judged = (timed.filter(F.col("eventTime") >= start)
+              .agg(F.count(F.lit(1)), *[F.avg(km.nearest(models[n])[1]) for n in names]).first())
+    distances = dict(zip(names, judged[1:]))
+    kept = min(names, key=lambda n: (distances[n] is None, distances[n] or 0.0, n))
+    (spark.createDataFrame([(kept,)], "model_id string").withColumn("kept_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{store}-kept"))
+    return spark.createDataFrame([(n, judged[0], distances[n], n == kept) for n in names],
+                                 "model_id string, records long, mean_distance double, kept boolean")
+
+
 def assign_clusters(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Nearest saved centroid of each complete record."""
     return _scored(spark, data_dir, model_id).filter(F.col("prediction").isNotNull()).select("record_id", "prediction")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.functions.grammar import ACCESS_LINE_PATTERN, WIDER_LINE_PATTERN
 from logscope.operators import parse
 from logscope.operators.codec import encode_messages as encode
 from logscope.operators.detect import threshold_anomalies
-from logscope.plans.sqltext import ANOMALY_SQL, PARSED_LINES_SQL
-from logscope.session import materialize
+from logscope.plans.sqltext import ANOMALY_SQL, LINE_GROUPS_SQL, PARSED_LINES_SQL
+from logscope.session import job_folder, materialize
+from logscope.sinks.quarantine import recover_lines
 from logscope.sources.tables import read_table, spread
 
 
@@ -17,18 +19,30 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "log_lines").select("file", "line_no", "value"))
 
 
-def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_access_logs(spark: SparkSession, data_dir: str, pattern: str = ACCESS_LINE_PATTERN) -> DataFrame:
     """Accepted lines as typed records keyed by (file, line_no)."""
-    return parse.parse_access_logs(_lines(spark, data_dir))
+    return parse.parse_access_logs(_lines(spark, data_dir), pattern=pattern)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None,
+                   pattern: str = ACCESS_LINE_PATTERN) -> DataFrame:
     """Lines the grammar turns away, unchanged, with reason 'format' or 'overflow'.
 
     They are written to a new quarantine table at ``quarantine`` (by default a folder of the
     job's own) and read from there.
     """
-    return materialize(parse.rejected_lines(_lines(spark, data_dir)), "rejected-lines", quarantine)
+    return materialize(parse.rejected_lines(_lines(spark, data_dir), pattern=pattern), "rejected-lines", quarantine)
+
+
+def reprocess_rejected_lines(spark: SparkSession, data_dir: str, pattern: str = WIDER_LINE_PATTERN,
+                             root: str | None = None) -> DataFrame:
+    """Ordinary requests among the rejected lines, recovered with a wider ``pattern``.
+
+    Works on the quarantine and record tables under ``root`` (by default new ones), filling the
+    quarantine from the lines when there is none.  Returns all records recovered there.
+    """
+    root = root or job_folder(spark, "reprocess")
+    return recover_lines(spark, root, lambda: parse.rejected_lines(_lines(spark, data_dir)), pattern)
 
 
 def detect_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +97,16 @@ SELECT file, line_no, value, CASE WHEN matched THEN 'overflow' ELSE 'format' END
 FROM ({PARSED_LINES_SQL}) WHERE NOT ({_ACCEPTED})
 """
 
+REPROCESS_REJECTED_LINES_SQL = f"""
+SELECT file, line_no, m.ipAddress AS ipAddress, m.dateTime AS dateTime, m.request AS request, m.endpoint AS endpoint,
+       m.protocol AS protocol, TRY_CAST(m.status AS INTEGER) AS status, TRY_CAST(m.bytes AS INTEGER) AS bytes,
+       m.referrer AS referrer, replace(replace(m.agent, '" "', ''), '"', '') AS userAgent,
+       TRY_CAST(m.responseTime AS INTEGER) AS responseTime
+FROM (SELECT *, regexp_extract(value, '{WIDER_LINE_PATTERN}', {LINE_GROUPS_SQL}) AS m FROM ({REJECTED_LINES_SQL})
+      WHERE regexp_matches(value, '{WIDER_LINE_PATTERN}'))
+WHERE (m.bytes = '-' OR TRY_CAST(m.bytes AS INTEGER) IS NOT NULL) AND TRY_CAST(m.responseTime AS INTEGER) IS NOT NULL
+"""
+
 DETECT_LOG_ANOMALIES_SQL = f"""
 SELECT * FROM ({PARSE_ACCESS_LOGS_SQL}) WHERE {ANOMALY_SQL}
 """

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.operators.documents import render_alerts
-from logscope.sinks.tables import write_batch
+from logscope.sinks.tables import path_exists, write_batch
 from logscope.workers import ship_with_tasks
 
 
@@ -34,6 +34,21 @@ def write_outbox(alerts: DataFrame, path: str, batch_id: int) -> None:
     write_batch(alerts.select("sender", "recipient", "subject", "body"), path, batch_id)
 
 
+def add_incident_alerts(incidents: DataFrame, path: str, sender: str, recipient: str) -> None:
+    """Append one alert per incident (``server``, ``started_at``) that has none in the outbox at ``path``."""
+    when = F.date_format("started_at", "yyyy-MM-dd HH:mm:ss")
+    body = F.concat(F.lit("Server: "), F.coalesce("server", F.lit("unknown")), F.lit("\nFirst anomaly: "), when,
+                    F.lit("\nAnomalies: "), F.col("anomalies").cast("string"),
+                    F.lit("\nClients: "), F.col("clients").cast("string"),
+                    F.lit("\nSlowest record: "), F.col("worst_record_id").cast("string"), F.lit("\n"))
+    alerts = incidents.select("server", "started_at", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
+                              F.lit("Anomaly incident").alias("subject"), body.alias("body"))
+    if path_exists(incidents.sparkSession, path):
+        told = incidents.sparkSession.read.parquet(path).select(F.col("server").alias("of"), F.col("started_at").alias("at"))
+        alerts = alerts.join(told, F.col("server").eqNullSafe(F.col("of")) & (F.col("started_at") == F.col("at")), "left_anti")
+    alerts.write.mode("append").parquet(path)
+
+
 class PickupFolderSender:
     """Delivers each alert as an RFC 5322 message file in a pickup folder.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logscope.functions.grammar import ACCESS_LINE_PATTERN
 from logscope.functions.logtime import event_instant, utc_day
 from logscope.operators.codec import as_topic_messages, classify_messages, decode_messages
 from logscope.operators.detect import anomaly_flag
@@ -36,22 +37,23 @@ def with_log_date(df: DataFrame) -> DataFrame:
     return df.withColumn("log_date", utc_day(event_instant(F.col("dateTime"))))
 
 
-def _split_lines(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    classified = classify_lines(spread(batch)).persist()
+def _split_lines(batch: DataFrame, pattern: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    classified = classify_lines(spread(batch), pattern=pattern).persist()
     parsed = classified.filter(F.col("accepted")).select("file", "line_no", *RECORD_COLUMNS)
     rejected = classified.filter(~F.col("accepted")).select("file", "line_no", "value", "reason")
     return classified, parsed, rejected
 
 
-def log_file_ingest(lines: DataFrame, root: str, trigger_seconds: float | None = 60.0) -> StreamingQuery:
-    """Parse log-file lines as files land.
+def log_file_ingest(lines: DataFrame, root: str, trigger_seconds: float | None = 60.0,
+                    pattern: str = ACCESS_LINE_PATTERN) -> StreamingQuery:
+    """Parse log-file lines as files land, by the line grammar ``pattern``.
 
     Writes ``records`` (partitioned by batch and log_date) and ``quarantine``
     (rejected lines with their reason) under ``root``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified, parsed, rejected = _split_lines(batch)
+        classified, parsed, rejected = _split_lines(batch, pattern)
         try:
             if classified.isEmpty():
                 return
@@ -64,7 +66,8 @@ def log_file_ingest(lines: DataFrame, root: str, trigger_seconds: float | None =
 
 
 def log_file_producer(lines: DataFrame, root: str, bootstrap_servers: str | None = None,
-                      topic: str = "logs", trigger_seconds: float | None = 60.0) -> StreamingQuery:
+                      topic: str = "logs", trigger_seconds: float | None = 60.0,
+                      pattern: str = ACCESS_LINE_PATTERN) -> StreamingQuery:
     """The producer: parse landing log files and publish every record as a message.
 
     Rejected lines go to ``root/quarantine``.  Messages go to the broker, or
@@ -73,7 +76,7 @@ def log_file_producer(lines: DataFrame, root: str, bootstrap_servers: str | None
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified, parsed, rejected = _split_lines(batch)
+        classified, parsed, rejected = _split_lines(batch, pattern)
         try:
             if classified.isEmpty():
                 return
