@@ -5,10 +5,9 @@ stored: blank lines, leading spaces, carriage returns and undecodable bytes
 included.  Lines end at ``\n`` only, so a ``\r`` stays part of its line.  The
 schema is the fixed one-column text schema, never inferred.
 
-The batch reader splits large files over many tasks like any text scan and
-numbers lines from per-split line counts.  The stream reads each landed file
-whole in one task (a landed file is a rotated log, so it stays far below
-Spark's 2 GB row limit) and numbers its lines directly.
+Large files are split over many tasks like in any text scan, and lines are
+numbered from per-split line counts.  The stream hands over the names of landed
+files; each micro-batch then reads its files in the same way.
 """
 
 from __future__ import annotations
@@ -37,17 +36,8 @@ def _relative_file(folder: str, path: Column) -> Column:
     return F.when(relative != "", relative).otherwise(path)
 
 
-def _lines_of(files: DataFrame, folder: str) -> DataFrame:
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
-    lines = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    file_col = _relative_file(folder, F.col("_metadata.file_path"))
-    return (files.select(file_col.alias("file"), F.posexplode(lines).alias("pos", "value"))
-            .select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "value"))
-
-
-def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under ``folder`` (recursively) as ``file, line_no, value``.
+def read_log_files(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
+    """All files under ``folder`` (recursively), or ``files`` of it, as ``file, line_no, value``.
 
     ``file`` is the path relative to ``folder``.  An empty file gives no rows.
 
@@ -60,7 +50,7 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = (spark.read.schema(_TEXT_SCHEMA).format("text")
              .option("lineSep", "\n").option("recursiveFileLookup", "true")
-             .load(folder)
+             .load(files or folder)
              .select(F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_block_start").alias("_split"),
                      F.monotonically_increasing_id().alias("_id"), "value"))
@@ -77,15 +67,22 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"))
 
 
-def stream_log_files(spark: SparkSession, folder: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files landing under ``folder`` as a stream of ``file, line_no, value``.
+def stream_log_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 10_000) -> DataFrame:
+    """Files landing under ``folder`` as a stream of ``folder, path``, without their content.
+
+    Each file is picked up once; with a checkpoint, a restart does not read a processed file
+    again.  :func:`lines_of_batch` reads the files of a micro-batch.
+    """
+    files = (spark.readStream.schema("path STRING, modificationTime TIMESTAMP, length LONG, content BINARY")
+             .format("binaryFile").option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", str(max_files_per_trigger)).load(folder))
+    return files.select(F.lit(folder).alias("folder"), "path")
+
+
+def lines_of_batch(batch: DataFrame) -> DataFrame | None:
+    """The lines of the files in a micro-batch of :func:`stream_log_files`, or None without files.
 
-    Each file is picked up once; with a checkpoint, a restart does not read a
-    processed file again.
+    A micro-batch lists no more files than the stream allows per trigger.
     """
-    reader = (spark.readStream.schema(_TEXT_SCHEMA).format("text")
-              .option("wholetext", "true").option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _lines_of(reader.load(folder), folder)
+    files = batch.collect()
+    return read_log_files(batch.sparkSession, files[0].folder, [f.path for f in files]) if files else None

@@ -27,6 +27,7 @@ from logscope.schema import RECORD_COLUMNS
 from logscope.sinks import store
 from logscope.sinks.messages import publish_to_folder, publish_to_kafka
 from logscope.sinks.tables import merge_by_key, write_batch
+from logscope.sources.logfiles import lines_of_batch
 from logscope.sources.tables import spread
 from logscope.streaming.coordinates import first_deliveries
 from logscope.streaming.runner import start
@@ -37,14 +38,14 @@ def with_log_date(df: DataFrame) -> DataFrame:
     return df.withColumn("log_date", utc_day(event_instant(F.col("dateTime"))))
 
 
-def _split_lines(batch: DataFrame, pattern: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    classified = classify_lines(spread(batch), pattern=pattern).persist()
+def _split_lines(lines: DataFrame, pattern: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    classified = classify_lines(spread(lines), pattern=pattern).persist()
     parsed = classified.filter(F.col("accepted")).select("file", "line_no", *RECORD_COLUMNS)
     rejected = classified.filter(~F.col("accepted")).select("file", "line_no", "value", "reason")
     return classified, parsed, rejected
 
 
-def log_file_ingest(lines: DataFrame, root: str, trigger_seconds: float | None = 60.0,
+def log_file_ingest(files: DataFrame, root: str, trigger_seconds: float | None = 60.0,
                     pattern: str = ACCESS_LINE_PATTERN) -> StreamingQuery:
     """Parse log-file lines as files land, by the line grammar ``pattern``.
 
@@ -53,19 +54,20 @@ def log_file_ingest(lines: DataFrame, root: str, trigger_seconds: float | None =
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified, parsed, rejected = _split_lines(batch, pattern)
+        lines = lines_of_batch(batch)
+        if lines is None:
+            return
+        classified, parsed, rejected = _split_lines(lines, pattern)
         try:
-            if classified.isEmpty():
-                return
             write_batch(with_log_date(parsed), f"{root}/records", batch_id, ["log_date"])
             write_batch(rejected, f"{root}/quarantine", batch_id)
         finally:
             classified.unpersist()
 
-    return start(lines, process, f"{root}/_checkpoint", trigger_seconds)
+    return start(files, process, f"{root}/_checkpoint", trigger_seconds)
 
 
-def log_file_producer(lines: DataFrame, root: str, bootstrap_servers: str | None = None,
+def log_file_producer(files: DataFrame, root: str, bootstrap_servers: str | None = None,
                       topic: str = "logs", trigger_seconds: float | None = 60.0,
                       pattern: str = ACCESS_LINE_PATTERN) -> StreamingQuery:
     """The producer: parse landing log files and publish every record as a message.
@@ -76,10 +78,11 @@ def log_file_producer(lines: DataFrame, root: str, bootstrap_servers: str | None
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified, parsed, rejected = _split_lines(batch, pattern)
+        lines = lines_of_batch(batch)
+        if lines is None:
+            return
+        classified, parsed, rejected = _split_lines(lines, pattern)
         try:
-            if classified.isEmpty():
-                return
             write_batch(rejected, f"{root}/quarantine", batch_id)
             messages = as_topic_messages(parsed, topic)
             if bootstrap_servers:
@@ -89,7 +92,7 @@ def log_file_producer(lines: DataFrame, root: str, bootstrap_servers: str | None
         finally:
             classified.unpersist()
 
-    return start(lines, process, f"{root}/_checkpoint", trigger_seconds)
+    return start(files, process, f"{root}/_checkpoint", trigger_seconds)
 
 
 def message_landing(messages: DataFrame, root: str, trigger_seconds: float | None = 1.0) -> StreamingQuery:

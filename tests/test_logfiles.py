@@ -50,7 +50,7 @@ def test_stream_ingest_equals_batch_and_restart_adds_nothing(spark, tmp_path):
     assert spark.read.parquet(f"{root}/quarantine").count() == 3
 
 
-def test_batch_read_numbers_lines_across_splits(spark, tmp_path):
+def test_lines_are_numbered_across_splits(spark, tmp_path, tmp_path_factory):
     folder = str(tmp_path)
     lines = [f"line {i} " + "x" * (i % 37) + ("\r" if i % 5 == 0 else "") for i in range(3000)]
     lines[7] = ""
@@ -66,8 +66,12 @@ def test_batch_read_numbers_lines_across_splits(spark, tmp_path):
         got = read_log_files(spark, folder)
         assert got.rdd.getNumPartitions() > 10
         assert sorted(tuple(r) for r in got.collect()) == expected
+        root = str(tmp_path_factory.mktemp("streamed"))
+        landing.log_file_ingest(stream_log_files(spark, folder, max_files_per_trigger=2), root, None).awaitTermination()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    streamed = spark.read.parquet(f"{root}/quarantine").filter("file = 'big/access-00.log'").select("file", "line_no", "value")
+    assert sorted(tuple(r) for r in streamed.collect()) == [r for r in expected if r[0] == "big/access-00.log"]
 
 
 def test_batch_read_without_broadcasting_the_split_table(spark, tmp_path, monkeypatch):
