@@ -1,10 +1,12 @@
-"""A bitwise model of how words are spelled, by logistic mixing of context predictors.
-
-Every bit of a word's bytes is predicted from several contexts, the last one to five bytes
-of the word, each hashed to a slot that counts the zeros and ones seen there.  The predictions
-are combined in the logistic domain with weights that a gate selects, learned online: each
-block of words is predicted first and then corrects the weights.  A last adaptive table refines
-the probability.  All arrays have a fixed size, however large the corpus is.
+"""A bitwise model of whole texts, by logistic mixing of context predictors.
+
+Every bit of a text's bytes is predicted from several contexts that reach across words: the
+last two to six bytes, the word so far (whose counts are those of the words) and the word so
+far after the word before it.  Each context is hashed to a slot that counts the zeros and ones
+seen there.  One more prediction is the byte that followed the last place in the same text
+with the same bytes before it, so repeated phrases become likely.  The predictions are
+combined in the logistic domain with weights that a gate selects, and a last table refines the
+probability.  All arrays have a fixed size, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -14,113 +16,211 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ORDERS = 5
-SLOT_BITS = 18
-END = b" "
-# Bytes worked on at a time.
-SLICE = 1 << 19
-GATES = 8 * 4
+ORDERS = (2, 3, 4, 6)
+CONTEXTS = len(ORDERS) + 2
+INPUTS = CONTEXTS + 1
+SLOT_BITS = 22
+END = b"\n"
+# Bytes worked on at a time; a longer text goes in pieces, each seeing as many bytes before it.
+SLICE = 1 << 17
+WINDOW = 1 << 20
+# Bytes that must agree before a repeated place is used.
+MATCH = 5
+GATES = 3 * 4 * 8
 LEVELS = 32
+# Stretched predictions are kept as whole steps of this size.
+STEP = 1 / 12
+START = 0.25
+PAD = bytes(8)
+BASE = 0x9E3779B97F4A7C15
+
+
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(2 * WINDOW + SLICE + 64, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+POWERS, INVERSE = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
+
+
+def _slices(texts: list[bytes]) -> Iterator[list[tuple[int, bytes, int]]]:
+    """Lists of (text's number, bytes, how many of them only serve as context)."""
+    some, size = [], 0
+    for i, text in enumerate(texts):
+        text += END
+        for at in range(0, len(text), WINDOW):
+            seen = min(at, WINDOW)
+            piece = text[at - seen:at + WINDOW]
+            if some and size + len(piece) > SLICE:
+                yield some
+                some, size = [], 0
+            some.append((i, piece, seen))
+            size += len(piece) + len(PAD)
+    if some:
+        yield some
+
+
+def _spread(x: np.ndarray) -> np.ndarray:
+    """The first slot of a context's 16, by the highest bits of its product."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x >> np.uint64(64 - SLOT_BITS + 4)).astype(np.int64) << 4
+
+
+def _repeats(last: np.ndarray, data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte expected at each place because it followed the same bytes earlier in the text,
+    and how long the places have agreed (0 without such a place, up to 3)."""
+    places = np.arange(len(data), dtype=np.uint64)
+    hashed = ((last << np.uint64(64 - 8 * MATCH)) + start.astype(np.uint64)) * np.uint64(BASE)
+    keys = np.sort((hashed >> np.uint64(24) << np.uint64(24)) | places)
+    place = (keys & np.uint64((1 << 24) - 1)).astype(np.int64)
+    before = np.full(len(data), -1)
+    same = keys[1:] >> np.uint64(24) == keys[:-1] >> np.uint64(24)
+    before[place[1:][same]] = place[:-1][same]
+    before[before < start + MATCH] = -1
+    goes_on = np.zeros(len(data), bool)
+    goes_on[1:] = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0)
+    at = np.arange(len(data))
+    run = at - np.maximum.accumulate(np.where(goes_on, 0, at))
+    return data[before], np.where(before >= 0, 1 + (run >= 3) + (run >= 12), 0)
+
+
+def _contexts(pieces: list[tuple[int, bytes, int]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each bit place of the pieces' bytes: the slots by context, the bits, the expected
+    repeat (-2, 0 or 2) and the gate's part that depends on it and on the bit's place."""
+    data = np.frombuffer(b"".join(PAD + p for _, p, _ in pieces), np.uint8)
+    lengths = np.array([len(p) + len(PAD) for _, p, _ in pieces])
+    first = np.cumsum(lengths) - lengths
+    start, seen = np.repeat(first, lengths), np.repeat([s + len(PAD) for _, _, s in pieces], lengths)
+    at = np.arange(len(data))
+    wide = data.astype(np.uint64)
+    last = np.zeros(len(data), np.uint64)
+    for k in range(1, 8):
+        last[k:] |= wide[:-k] << np.uint64(8 * (k - 1))
+    # The hash of a word so far is a difference of running sums, moved to the word's start.
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((wide + np.uint64(1)) * POWERS[:len(data)], out=sums[1:])
+    begins = np.ones(len(data), bool)
+    begins[1:] = data[:-1] <= 32
+    word = np.maximum.accumulate(np.where(begins, at, 0))
+    so_far = (sums[:-1] - sums[word]) * INVERSE[word]
+    previous = so_far[np.maximum(word - 1, 0)]
+    expected, agreed = _repeats(last, data, start)
+
+    real = at - start >= seen
+    last, so_far, previous, data = last[real], so_far[real], previous[real], data[real].astype(np.int64)
+    expected, agreed = expected[real].astype(np.int64) | 256, agreed[real]
+    hashed = [(last & np.uint64((1 << 8 * k) - 1)) * np.uint64(BASE) + np.uint64(k) for k in ORDERS]
+    hashed += [so_far + np.uint64(77), (so_far + np.uint64(99)) * np.uint64(BASE) + (previous ^ (previous >> np.uint64(29)))]
+    whole = data | 256
+    for bit in range(8):
+        if bit % 4 == 0:
+            half = (whole >> 4).astype(np.uint64) * np.uint64(0xA0761D6478BD642F) if bit else np.uint64(0)
+            firsts = np.stack([_spread(h + half) for h in hashed])
+        slots = firsts + ((whole >> (8 - bit)) & ((1 << bit % 4) - 1) | (1 << bit % 4))
+        holds = (agreed > 0) & (expected >> (8 - bit) == whole >> (8 - bit))
+        repeat = np.where(holds, ((expected >> (7 - bit)) & 1) * 4.0 - 2, 0).astype(np.float32)
+        yield slots, (data >> (7 - bit)) & 1, repeat, np.where(holds, agreed, 0) * 8 + bit
 
 
-def slices(words: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of words of about SLICE bytes."""
-    at = size = 0
-    for i, w in enumerate(words):
-        size += len(w) + 1
-        if size >= SLICE:
-            yield at, i + 1
-            at, size = i + 1, 0
-    if at < len(words):
-        yield at, len(words)
-
-
-def contexts(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each bit place of the words' bytes (each word with an end byte): the place, the
-    slots by order, the bits, and the gate."""
-    data = np.frombuffer(END.join(words) + END, np.uint8).astype(np.uint32)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    hashed, history = [], np.zeros(len(data), np.uint32)
-    for k in range(1, ORDERS + 1):
-        before = np.zeros(len(data), np.uint32)
-        before[k:] = data[:-k] + 1
-        before[place < k] = 0
-        history = (history * np.uint32(0x9E3779B1)) ^ (before * np.uint32(0x85EBCA6B)) ^ (history >> np.uint32(15))
-        hashed.append(history)
-    gate = np.minimum(place, 3)
-    for bit in range(8):
-        partial = (data >> np.uint32(8 - bit)) | np.uint32(1 << bit)
-        slots = [(h ^ (partial * np.uint32(0xC2B2AE35))) * np.uint32(0x27D4EB2F) >> np.uint32(32 - SLOT_BITS) for h in hashed]
-        yield bit, np.stack(slots), ((data >> np.uint32(7 - bit)) & 1).astype(np.int64), gate * 8 + bit
+def stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Predictions in the logistic domain, in whole steps."""
+    return np.clip(np.rint(np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2))) / STEP), -127, 127).astype(np.int8)
+
 
+def _gate(steps: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    """The gate also tells how many of the two longest contexts are known."""
+    return gate + 32 * ((steps[len(ORDERS) - 1] != 0).astype(np.int64) + (steps[-1] != 0))
 
-def count_bits(words: list[bytes]) -> np.ndarray:
-    """How often each slot was followed by 0 and by 1, by order: shape (ORDERS, 2 << SLOT_BITS)."""
-    counts = np.zeros((ORDERS, 2 << SLOT_BITS), np.int32)
-    for a, b in slices(words):
-        for _, slots, bits, _ in contexts(words[a:b]):
-            for k in range(ORDERS):
-                counts[k] += np.bincount(slots[k] * 2 + bits, minlength=2 << SLOT_BITS).astype(np.int32)
-    return counts
+
+def _level(mixed: np.ndarray) -> np.ndarray:
+    return np.clip((mixed + 8) * (LEVELS / 16), 0, LEVELS - 1).astype(np.int64)
 
 
-def _stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + 0.2) / (zeros + 0.2)).astype(np.float32)
+def _squash(mixed: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
 
 
 @dataclass
-class SpellingModel:
+class TextModel:
     """Stretched predictions by slot, the gates' weights and the refining table."""
 
     table: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """log10 of each word's probability, its end included."""
-        out = np.zeros(len(words))
-        for a, b in slices(words):
-            lengths = np.fromiter(map(len, words[a:b]), np.int64, b - a) + 1
-            total = np.zeros(lengths.sum())
-            for _, slots, bits, gate in contexts(words[a:b]):
-                mixed = np.zeros(len(bits), np.float32)
-                for k in range(ORDERS):
-                    mixed += self.weights[gate, k] * self.table[k][slots[k]]
-                total += np.log10(_refine(self.refined, gate, mixed, bits))
-            out[a:b] = np.add.reduceat(total, np.cumsum(lengths) - lengths)
+    def log10(self, texts: list[bytes]) -> np.ndarray:
+        """log10 of each text's probability, its end included."""
+        out = np.zeros(len(texts))
+        for pieces in _slices(texts):
+            sizes = np.array([len(p) - seen for _, p, seen in pieces])
+            total = np.zeros(sizes.sum())
+            for slots, bits, repeat, gate in _contexts(pieces):
+                steps = np.stack([self.table[k][slots[k]] for k in range(CONTEXTS)])
+                gate = _gate(steps, gate)
+                mixed = self.weights[-1][gate] * repeat
+                for k in range(CONTEXTS):
+                    mixed += self.weights[k][gate] * steps[k]
+                one = (_squash(mixed) + self.refined[gate * LEVELS + _level(mixed)]) / 2
+                total += np.log10(np.where(bits == 1, one, 1 - one))
+            np.add.at(out, [i for i, _, _ in pieces], np.add.reduceat(total, np.cumsum(sizes) - sizes))
         return out
 
 
-def _level(mixed: np.ndarray) -> np.ndarray:
-    return np.clip((mixed + 8) * (LEVELS / 16), 0, LEVELS - 1).astype(np.int64)
-
-
-def _refine(refined: np.ndarray, gate: np.ndarray, mixed: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Probability of the bits: the mean of the mixed one and the table's, never 0."""
-    one = (1 / (1 + np.exp(-np.clip(mixed, -12, 12))) + refined[gate, _level(mixed)]) / 2
-    return np.where(bits == 1, one, 1 - one)
+class Learner:
+    """Learns from texts as they come: each slice is predicted by the counts and weights of
+    those before it, then corrects both.
 
-
-def learn_mixing(counts: np.ndarray, words: list[bytes], rate: float = 0.02, block: int = 256) -> SpellingModel:
-    """Learn weights and refining table online from ``words``, which ``counts`` contains.
-
-    Each word is left out of the counts while it is predicted, as an unseen word would be.
+    The weights take Newton steps.  ``summary`` can be added up over learners, which weighs
+    each one's weights by how well its texts determine them.
     """
-    weights = np.full((GATES, ORDERS), 0.3, np.float32)
-    seen = np.tile((np.arange(LEVELS) + 0.5) * (16 / LEVELS) - 8, (GATES, 1))
-    hits, total = 20 / (1 + np.exp(-seen)), np.full((GATES, LEVELS), 20.0)
-    for at in range(0, len(words), block):
-        for _, slots, bits, gate in contexts(words[at:at + block]):
-            pair = np.stack([counts[k].reshape(-1, 2)[slots[k]] for k in range(ORDERS)])
-            zeros, ones = np.maximum(pair[..., 0] - (bits == 0), 0), np.maximum(pair[..., 1] - bits, 0)
-            inputs = _stretch(zeros, ones)
-            mixed = (weights[gate].T * inputs).sum(axis=0)
-            error = bits - 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
-            n = np.maximum(np.bincount(gate, minlength=GATES), 1)
-            for k in range(ORDERS):
-                weights[:, k] += rate * np.bincount(gate, error * inputs[k], GATES) / n
-            np.add.at(hits, (gate, _level(mixed)), bits)
-            np.add.at(total, (gate, _level(mixed)), 1)
-    pairs = counts.reshape(ORDERS, -1, 2)
-    return SpellingModel(_stretch(pairs[..., 0], pairs[..., 1]), weights, hits / total)
+
+    def __init__(self) -> None:
+        self.counts = np.zeros((CONTEXTS, 2 << SLOT_BITS), "<u4")
+        self.weights = np.full((GATES, INPUTS), START)
+        self.curve = np.tile(np.eye(INPUTS) * 10, (GATES, 1, 1))
+        self.hits = np.zeros((2, GATES * LEVELS))
+
+    def learn(self, texts: list[bytes]) -> None:
+        for pieces in _slices(texts):
+            for slots, bits, repeat, gate in _contexts(pieces):
+                seen = [self.counts[k].view(np.uint64).take(slots[k]).view(np.uint32).reshape(-1, 2).T.astype(np.float32)
+                        for k in range(CONTEXTS)]
+                steps = np.stack([stretch(*pair) for pair in seen])
+                gate = _gate(steps, gate)
+                order = np.argsort(gate.astype(np.uint8), kind="stable")
+                inputs = np.vstack([steps * np.float32(STEP), repeat[None]])
+                inputs, ends = np.ascontiguousarray(inputs.T.copy().take(order, axis=0).T), np.bincount(gate, minlength=GATES).cumsum()
+                sorted_bits = bits[order].astype(np.float32)
+                for g in np.flatnonzero(np.diff(ends, prepend=0)):
+                    part = slice(ends[g - 1] if g else 0, ends[g])
+                    self._correct(g, inputs[:, part], sorted_bits[part])
+                for k in range(CONTEXTS):
+                    np.add.at(self.counts[k].view(np.uint64), slots[k], np.left_shift(1, 32 * bits).astype(np.uint64))
+
+    def _correct(self, g: int, x: np.ndarray, bits: np.ndarray) -> None:
+        mixed = self.weights[g].astype(np.float32) @ x
+        p = _squash(mixed)
+        self.curve[g] += np.stack([x @ (row * (p * (1 - p))) for row in x])
+        self.weights[g] += np.linalg.solve(self.curve[g], x @ (bits - p))
+        level, at = _level(mixed), slice(g * LEVELS, (g + 1) * LEVELS)
+        self.hits[0, at] += np.bincount(level, bits, LEVELS)
+        self.hits[1, at] += np.bincount(level, minlength=LEVELS)
+
+    def summary(self) -> np.ndarray:
+        curve = self.curve - np.eye(INPUTS) * 10
+        pull = np.einsum("gij,gj->gi", self.curve, self.weights) - 10 * START
+        return np.concatenate([curve.ravel(), pull.ravel(), self.hits.ravel()])
+
+
+def mixed_model(table: np.ndarray, summary: np.ndarray | None) -> TextModel:
+    """The model of a table of stretched predictions and the learners' summed summary."""
+    if summary is None:
+        summary = np.zeros(GATES * (INPUTS * INPUTS + INPUTS + 2 * LEVELS))
+    curve, pull, hits = np.split(summary, [GATES * INPUTS**2, GATES * INPUTS * (INPUTS + 1)])
+    weights = np.linalg.solve(curve.reshape(GATES, INPUTS, INPUTS) + np.eye(INPUTS) * 10, (pull.reshape(GATES, INPUTS) + 10 * START)[..., None])
+    weights = weights[..., 0].T.astype(np.float32)
+    weights[:CONTEXTS] *= STEP
+    usual = np.tile(_squash((np.arange(LEVELS) + 0.5) * (16 / LEVELS) - 8), GATES)
+    ones, total = hits.reshape(2, -1)
+    return TextModel(table, np.ascontiguousarray(weights), ((ones + 20 * usual) / (total + 20)).astype(np.float32))

@@ -1,11 +1,9 @@
 """Log-probability of whole documents under a model learned from a part of them.
 
-A document is a row of words and an end.  A word that training documents hold is predicted
-by its share of their tokens; the probability that is kept for new words is spread over all
-spellings by a bitwise context-mixing model.  The shares are kept by group, such as language;
-which group a document belongs to is inferred from its words.  All this depends on the word
-alone, so each distinct word is scored once.  Within a document the prediction adapts to the
-words seen so far; their order does not change the product, so it follows from their counts.
+A document is a row of words and an end.  Its score is the probability that a bitwise
+context-mixing model gives the bits of its words, joined by single spaces, one after the other,
+so the order of words and repeated phrases count.  The model gathers its counts and mixing
+weights from every training document.  A plain score by word frequencies stands beside it.
 """
 
 from __future__ import annotations
@@ -15,30 +13,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.context_mixing import ORDERS, SLOT_BITS, SpellingModel, count_bits, learn_mixing
+from logscope.llm.context_mixing import CONTEXTS, SLOT_BITS, Learner, TextModel, mixed_model, stretch
 from logscope.session import materialize
 
 # Distinct words after which a part of the documents is closed.
 PART_WORDS = 250_000
 # Rows whose words are counted before that is checked.
 PART_ROWS = 500
-# Words from which the mixing weights are learned (a hash order picks them); all other
-# statistics cover every training document.
-MIXING_WORDS = 50_000
+# Input splits that one table of counts is gathered from, as long as all cores have work.
+SPLITS = 8
+# Slots whose counts are added up together.
+BLOCK = 1 << 16
 
-# How many words of its own a document needs to be predicted by them as much as by the corpus.
-OWN_WORDS = 5000.0
-# Groups with counts of their own, the largest; all others share one more.
-GROUPS = 15
-# Part of a group's probability that follows the whole corpus.
-COMMON = 0.05
-
-INDEXED = ("part long, doc_id long, held_out boolean, n_bytes long, words binary, counts binary, "
-           "word binary, word_no int, uses array<long>")
+INDEXED = ("part long, doc_id long, held_out boolean, n_bytes long, score double, words binary, counts binary, "
+           "word binary, word_no int, uses long")
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -50,40 +42,46 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def index_words(frames: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.DataFrame]:
-    """Documents as numbered words with counts, and each part's words with their uses in the
-    training documents of each group.
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
+
+
+def index_words(frames: Iterator[pd.DataFrame], shared: Broadcast) -> Iterator[pd.DataFrame]:
+    """Documents with their scores and as numbered words with counts, and each part's words with
+    their uses in the training documents.
 
     A document's end counts as the word without letters.
     """
     columns = [c.split()[0] for c in INDEXED.split(", ")]
     part = TaskContext.get().partitionId() << 32
+    model = TextModel(*shared.value)
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
-    uses: list[tuple[int, np.ndarray, np.ndarray]] = []
+    uses: list[tuple[np.ndarray, np.ndarray]] = []
 
     def close() -> pd.DataFrame:
-        total = np.zeros((len(numbers), groups), np.int64)
-        for group, words, counts in uses:
-            total[words, group] += counts
+        total = np.zeros(len(numbers), np.int64)
+        for words, counts in uses:
+            total[words] += counts
         return pd.DataFrame({"part": part, "word": list(numbers), "word_no": np.arange(len(numbers)),
-                             "uses": list(total)}).reindex(columns=columns)
+                             "uses": total}).reindex(columns=columns)
 
     for frame in frames:
         for at in range(0, len(frame), PART_ROWS):
             rows = []
             few = frame.iloc[at:at + PART_ROWS]
-            for doc_id, held_out, group, text in zip(few["doc_id"], few["held_out"], few["group"], few["text"]):
-                raw = (text or "").encode()
-                found = Counter(raw.lower().split())
+            split = [words_of(t) for t in few["text"]]
+            scores = model.log10([b" ".join(w) for w in split])
+            for doc_id, held_out, text, tokens, score in zip(few["doc_id"], few["held_out"], few["text"], split, scores):
+                found = Counter(tokens)
                 found[b""] = 1
                 words = np.fromiter(map(numbers.__getitem__, found), np.uint32, len(found))
                 counts = np.fromiter(found.values(), np.uint32, len(found))
                 if not held_out:
-                    uses.append((group, words, counts))
+                    uses.append((words, counts))
                 order = np.argsort(words)
-                rows.append((part, doc_id, held_out, len(raw), packed(np.diff(words[order], prepend=np.uint32(0))),
-                             packed(counts[order]), None, None, None))
+                rows.append((part, doc_id, held_out, len((text or "").encode()), score,
+                             packed(np.diff(words[order], prepend=np.uint32(0))), packed(counts[order]), None, None, None))
             yield pd.DataFrame(rows, columns=columns)
             if len(numbers) > PART_WORDS:
                 yield close()
@@ -94,103 +92,71 @@ def index_words(frames: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.Data
         yield close()
 
 
-def log_gamma(x: np.ndarray | float) -> np.ndarray:
-    """Natural logarithm of the gamma function for positive x (Stirling's series from x + 7)."""
-    y = np.asarray(x, float)
-    product = np.ones_like(y)
-    for i in range(7):
-        product *= y + i
-    z = y + 7
-    return (z - 0.5) * np.log(z) - z + 0.9189385332046727 + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - np.log(product)
-
-
-def adapted(log10_p: np.ndarray, counts: np.ndarray, own: float) -> float:
-    """log10-probability of words with these counts, each word being predicted by its
-    probability (weighing ``own`` words) and its share of the document's words before it."""
-    prior = own * 10.0 ** log10_p
-    again = counts > 1
-    total = np.log(prior[~again]).sum() + (log_gamma(prior[again] + counts[again]) - log_gamma(prior[again])).sum()
-    return float(total - log_gamma(own + counts.sum()) + log_gamma(own)) / np.log(10)
-
-
-def spelling_counts(words: DataFrame) -> np.ndarray:
-    """Bit counts of all words' contexts, added up over the tasks in a tree of fixed-size arrays."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((ORDERS, 2 << SLOT_BITS), np.int32)
+def learn_model(texts: DataFrame) -> TextModel:
+    """The model of all ``texts`` (column ``text``): tasks learn side by side, and what they
+    counted is added up block by block."""
+    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        learner = None
         for frame in frames:
-            total += count_bits(frame["word"].tolist())
-        yield pd.DataFrame({"counts": [total.tobytes()]})
-
-    tables = words.select("word").mapInPandas(count, "counts binary").rdd
-    def add(a: bytes, b: bytes) -> bytes:
-        return (np.frombuffer(a, np.int32) + np.frombuffer(b, np.int32)).tobytes()
-
-    return np.frombuffer(tables.map(lambda r: bytes(r.counts)).treeReduce(add, 3), np.int32).reshape(ORDERS, -1)
-
-
-def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text",
-                group: str | None = "lang", own_words: float = OWN_WORDS) -> DataFrame:
+            learner = learner or Learner()
+            for at in range(0, len(frame), PART_ROWS):
+                learner.learn([b" ".join(words_of(t)) for t in frame["text"].iloc[at:at + PART_ROWS]])
+        if learner:
+            yield pd.DataFrame({"block": [-1], "data": [learner.summary().tobytes()]})
+            for i, counts in enumerate(learner.counts.reshape(-1, 2 * BLOCK)):
+                if counts.any():
+                    yield pd.DataFrame({"block": [i], "data": [packed(counts)]})
+
+    def add(a: tuple[bool, bytes], b: tuple[bool, bytes]) -> tuple[bool, bytes]:
+        if a[0]:
+            total = unpacked(a[1]).astype(np.uint64) + unpacked(b[1])
+            return True, packed(np.minimum(total, (1 << 32) - 1))
+        return False, (np.frombuffer(a[1]) + np.frombuffer(b[1])).tobytes()
+
+    def predict(value: tuple[bool, bytes]) -> bytes:
+        if not value[0]:
+            return value[1]
+        zeros, ones = unpacked(value[1]).reshape(-1, 2).T.astype(np.float32)
+        return stretch(zeros, ones).tobytes()
+
+    cores, splits = texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions()
+    learned = texts.coalesce(max(cores, splits // SPLITS)).mapInPandas(learn, "block int, data binary").rdd
+    blocks = dict(learned.map(lambda r: (r.block, (r.block >= 0, bytes(r.data)))).reduceByKey(add).mapValues(predict).collect())
+    summary = np.frombuffer(blocks.pop(-1)) if blocks else None
+    table = np.zeros((CONTEXTS << SLOT_BITS) // BLOCK * BLOCK, np.int8).reshape(-1, BLOCK)
+    for i, steps in blocks.items():
+        table[i] = np.frombuffer(steps, np.int8)
+    return mixed_model(table.reshape(CONTEXTS, -1), summary)
+
+
+def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's log-probability, learned from those for which ``held_out`` is false.
 
     Texts are lower-cased (A-Z); their tokens are words (runs free of ASCII white space) and
-    one end.  ``group`` is read for training documents only.  Returns ``doc_id``, ``held_out``,
-    ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score``
-    (log10-probability by smoothed word frequencies), ``score`` (by the mixed model) and
-    ``bits_per_byte``.  Null and empty texts hold the end alone; repeated rows are learned and
-    scored each; other columns are not read; no rows give none.
+    one end.  Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in
+    training), ``train_tokens``, ``base_score`` (log10-probability by smoothed word frequencies),
+    ``score`` (by the mixed model) and ``bits_per_byte``.  Null and empty texts hold the end
+    alone; repeated rows are learned and scored each; other columns are not read; no rows give none.
     """
-    name = F.coalesce(F.col(group).cast("string"), F.lit("")) if group else F.lit("")
-    largest = docs.groupBy(name.alias("name")).count().orderBy(F.desc("count"), "name").limit(GROUPS).collect()
-    names = F.array(*[F.lit(r.name) for r in largest]).cast("array<string>")
-    position = F.coalesce(F.array_position(names, name), F.lit(0)).cast("int")
-    groups = len(largest) + 1
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), held_out.alias("held_out"), position.alias("group"),
-                       F.col(text).alias("text"))
-    indexed = materialize(rows.mapInPandas(lambda frames: index_words(frames, groups), INDEXED), "words")
-    uses = indexed.filter("word is not null").select("part", "word", "word_no", "uses")
-    by_group = [F.sum(F.col("uses")[g]).alias(f"c{g}") for g in range(groups)]
-    words = materialize(uses.groupBy("word").agg(*by_group)
-                        .select("word", F.array(*[f"c{g}" for g in range(groups)]).alias("by_group"),
-                                sum(F.col(f"c{g}") for g in range(groups)).alias("c")), "vocabulary")
-    known = words.filter("c > 0")
-    n, v, once, *sizes = [x or 0 for x in known.agg(
-        F.sum("c"), F.count(F.lit(1)), F.count_if(F.col("c") == 1), *[F.sum(F.col("by_group")[g]) for g in range(groups)]).first()]
-    new = (once + 1) / (n + 2)  # the share of tokens expected to be new words
-    used = [g for g in range(groups) if sizes[g]] or [0]
-    share = np.array([max(sizes[g], 1) for g in used]) / max(n, 1)
-
-    sample = [bytes(r.word) for r in known.orderBy(F.xxhash64("word"), "word").limit(MIXING_WORDS).select("word").collect()]
-    model = learn_mixing(spelling_counts(known) if v else np.zeros((ORDERS, 2 << SLOT_BITS), np.int32), sample)
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), held_out.alias("held_out"), F.col(text).alias("text"))
+    model = learn_model(rows.filter(~F.coalesce("held_out", F.lit(False))).select("text"))
     shared = docs.sparkSession.sparkContext.broadcast((model.table, model.weights, model.refined))
-
-    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spelling = SpellingModel(*shared.value)
-        for frame in frames:
-            spelled = spelling.log10(frame["word"].tolist())
-            yield frame[["word", "by_group"]].assign(spelled=spelled.astype(np.float32))
-
-    scored = words.mapInPandas(spell, "word binary, by_group array<long>, spelled float")
-    by_part = uses.join(scored, "word").select(F.col("part").alias("of_part"), "word_no", "by_group", "spelled")
+    indexed = materialize(rows.mapInPandas(lambda frames: index_words(frames, shared), INDEXED), "words")
+    uses = indexed.filter("word is not null").select("part", "word", "word_no", "uses")
+    words = materialize(uses.groupBy("word").agg(F.sum("uses").alias("c")), "vocabulary")
+    n, v = [x or 0 for x in words.filter("c > 0").agg(F.sum("c"), F.count(F.lit(1))).first()]
+    by_part = uses.join(words, "word").select(F.col("part").alias("of_part"), "word_no", "c")
 
     def add_up(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        values = values.sort_values("word_no")
-        by_group = np.stack(values["by_group"].tolist())
-        c, spelled = by_group.sum(axis=1), 10.0 ** np.maximum(values["spelled"].to_numpy(float), -290)
-        own = by_group[:, used] / np.maximum(np.array(sizes)[used], 1)
-        p = new * spelled[:, None] + (1 - new) * (COMMON * (c / max(n, 1))[:, None] + (1 - COMMON) * own)
-        table = np.column_stack([np.ones(len(c)), c > 0, np.log10((c + 0.5) / (n + 0.5 * (v + 1))), np.log10(np.maximum(p, 1e-300))])
-        sums = []
-        for w, counts in zip(texts["words"], map(unpacked, texts["counts"])):
-            words = unpacked(w).cumsum(dtype=np.int64)
-            total = counts @ table[words]
-            best = int(np.argmax(total[3:] + np.log10(share)))
-            sums.append([*total[:3], np.log10(share[best]) + adapted(table[words, 3 + best], counts, own_words)])
-        out = texts[["doc_id", "held_out", "n_bytes"]].copy()
-        out[["n_tokens", "n_known", "base_score", "score"]] = np.array(sums).reshape(-1, 4)
+        c = values.sort_values("word_no")["c"].to_numpy()
+        table = np.column_stack([np.ones(len(c)), c > 0, np.log10((c + 0.5) / (n + 0.5 * (v + 1)))])
+        sums = [unpacked(counts) @ table[unpacked(w).cumsum(dtype=np.int64)] for w, counts in zip(texts["words"], texts["counts"])]
+        out = texts[["doc_id", "held_out", "n_bytes", "score"]].copy()
+        out[["n_tokens", "n_known", "base_score"]] = np.array(sums).reshape(-1, 3)
         return out.astype({"n_tokens": "int64", "n_known": "int64"})
 
-    texts = indexed.filter("word is null").select("part", "doc_id", "held_out", "n_bytes", "words", "counts")
+    texts = indexed.filter("word is null").select("part", "doc_id", "held_out", "n_bytes", "score", "words", "counts")
     out = texts.groupBy("part").cogroup(by_part.groupBy("of_part")).applyInPandas(
-        add_up, "doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double")
+        add_up, "doc_id long, held_out boolean, n_bytes long, score double, n_tokens long, n_known long, base_score double")
     return out.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score",
                       "score", (-F.col("score") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
