@@ -61,6 +61,17 @@ class Kind:
 
 
 MAIL = "A-Za-z0-9._%+-"
+# Countries by the length of their account numbers (IBAN), which tells where a number ends.
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+# Numbers of other countries end where capital letters and digits do.
+ACCOUNT = "|".join([*(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])" for n, c in ACCOUNTS.items()),
+                    r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"])
 # A match starts where a run of its characters starts, or where the last match ended.
 KINDS = [
     Kind("email", rf"(?:(?<![{MAIL}])|\G)[{MAIL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", None, "mail|contact|write"),
@@ -71,7 +82,7 @@ KINDS = [
          lambda m: F.length(_digits(m)).between(13, 19) & luhn(_digits(m)), "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda m: F.length(_digits(m)).between(9, 15),
          "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{ACCOUNT})", "[A-Z]{2}[0-9]{2}",
          lambda m: mod97(m), "iban|account|bank", 0.9),
     Kind("local_phone", r"(?<![0-9+().-])\(?[0-9]{2,4}+[)\x20./-]{1,2}[0-9]{3,4}+[\x20.-]?[0-9]{3,4}+(?![0-9.-])",
          r"(?i)(?:phone|call|tel|mobile|fax)[^0-9]{0,20}[0-9(]", None, "phone|call|tel|mobile|fax", 0.3, 0.5),

@@ -38,6 +38,19 @@ def test_spans_match_plain_patterns(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def found(spark, kind, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(rows).collect()}
+    return [[t[s.start:s.end] for s in got[i] if s.kind == kind] for i, t in enumerate(texts)]
+
+
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published example numbers in invented sentences.
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{german} Deutsche Bank", f"IBAN {german} BIC COBADEFFXXX", f"{british} A new line", f"{german} 12 May", f"{german}X"]
+    assert found(spark, "iban", texts) == [[german], [german], [british], [german], []]
+
+
 def test_very_long_runs_take_linear_time(spark):
     text = "1" * 300_000 + " " + "a" * 300_000 + "@ +1" + " " * 300_000
     assert personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans == []
