@@ -84,8 +84,8 @@ KINDS = [
          "phone|call|tel|mobile|fax"),
     Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{ACCOUNT})", "[A-Z]{2}[0-9]{2}",
          lambda m: mod97(m), "iban|account|bank", 0.9),
-    Kind("local_phone", r"(?<![0-9+().-])\(?[0-9]{2,4}+[)\x20./-]{1,2}[0-9]{3,4}+[\x20.-]?[0-9]{3,4}+(?![0-9.-])",
-         r"(?i)(?:phone|call|tel|mobile|fax)[^0-9]{0,20}[0-9(]", None, "phone|call|tel|mobile|fax", 0.3, 0.5),
+    Kind("local_phone", r"(?<![0-9+().-])\(?[0-9]{2,4}+[)\x20./-]{1,2}[0-9]{3,4}+[\x20.-]?[0-9]{3,4}+(?![.-]?[0-9])",
+         "(?i)phone|call|tel|mobile|fax", None, "phone|call|tel|mobile|fax", 0.3, 0.5),
 ]
 BEFORE = 40
 

@@ -51,6 +51,12 @@ def test_account_numbers_end_before_the_next_word(spark):
     assert found(spark, "iban", texts) == [[german], [german], [british], [german], []]
 
 
+def test_local_numbers_far_from_their_word_and_at_the_end(spark):
+    # Invented numbers.
+    texts = ["Please call our office in the morning at 030 123 4567 or write", "call 030 123 4567.", "call 030 123 4567.5", "at 030 123 4567 or"]
+    assert found(spark, "local_phone", texts) == [["030 123 4567"], ["030 123 4567"], [], []]
+
+
 def test_very_long_runs_take_linear_time(spark):
     text = "1" * 300_000 + " " + "a" * 300_000 + "@ +1" + " " * 300_000
     assert personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans == []
