@@ -8,6 +8,8 @@ notice of that family.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -23,14 +25,16 @@ NOTICES = {
                    "You may not use this file except in compliance with the Apache License"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.", "Released under the GPL version 3.",
             "You can redistribute it and/or modify it under the terms of the GNU General Public License"],
-    "LGPL": ["Licensed under the GNU Lesser General Public License.", "Released under the LGPL version 2.1."],
+    "LGPL": ["Licensed under the GNU Lesser General Public License.", "Released under the LGPL version 2.1.",
+             "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
     "BSD": ["Released under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "Licensed under the Mozilla Public License 2.0."],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License."],
+    "CC-BY": ["Licensed under CC BY 4.0.", "Available under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+              "Available under Creative Commons Attribution 4.0 International."],
+    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "Available under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License."],
+    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "Available under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License."],
     "CC0": ["Released under CC0 1.0.", "Dedicated to the public domain under CC0."],
 }
 # Ordinary sentences with the words of notices.
@@ -38,6 +42,9 @@ OTHERS = ["The driver was licensed in May.", "The mayor released a statement und
           "Version 2.0 of the film was released to the public.", "A new license plate costs forty dollars.",
           "The general public is invited to the opening.", "He was released under the terms of the agreement.",
           "Permission to enter the source of the river was granted.", "The state licenses doctors and nurses."]
+# Words of notices that say little by themselves.
+USUAL = ("and any are at available by can charge code copy except file for form free in international may not or person "
+         "project style subject to under use with without you")
 UNKNOWN = "unknown"
 # Ordinary paragraphs used for training and calibration, from the starts of as many documents
 # (a hash order picks them).
@@ -45,8 +52,10 @@ ORDINARY = 500
 SAMPLED = 1000
 # Share of a known notice's word pairs that a paragraph must hold.
 CONFIRMED = 0.6
-# Every notice holds one of these; only paragraphs that do are classified.
-MENTIONS = "licens|licenc|copyright|public domain|redistribut|permission is hereby|gpl|cc0"
+# Neighbouring lines that a wrapped notice may take.
+WRAPPED = 4
+# Lines with one of these mention a licence, whether or not it is known.
+MENTIONS = "licens|licenc|copyright|public domain|redistribut|permission is hereby|gpl|cc0|cc by|creative commons"
 
 
 def grams(paragraph: Column) -> Column:
@@ -56,6 +65,23 @@ def grams(paragraph: Column) -> Column:
     return F.concat(words, F.filter(pairs, lambda p: F.contains(p, F.lit(" "))))
 
 
+def telling_words() -> list[str]:
+    """Words of the known notices such that a text without any of them cannot hold the share
+    CONFIRMED of a notice: leaving them out takes too many of its words and pairs."""
+    usual = {*re.findall(r"\w+", " ".join(OTHERS).lower()), *USUAL.split()}
+    telling: set[str] = set()
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        words = re.findall(r"[a-z0-9]+", notice.lower())
+        held = {(w,) for w in words} | set(zip(words, words[1:]))
+        left = held
+        while len(left) >= CONFIRMED * len(held):
+            best = max(sorted({w for g in left for w in g}),
+                       key=lambda w: (w in telling, w not in usual and len(w) > 1, len(w)))
+            telling.add(best)
+            left = {g for g in left if best not in g}
+    return sorted(telling)
+
+
 def mentions(text: Column) -> Column:
     return F.lower(text).rlike(MENTIONS)
 
@@ -87,8 +113,9 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     Returns ``doc_id``, ``licences`` (the families found, in order of name), ``probability`` (of the surest
     notice, else null), ``notice`` (its paragraph, else null) and ``unidentified`` (paragraphs that
-    mention a licence but match no family).  Paragraphs are lines.  Null and empty texts have no
-    notices; rows that repeat an id are taken together; other columns are not read; no rows give none.
+    mention a licence but belong to no notice found).  Paragraphs are lines; a notice may be wrapped
+    over WRAPPED of them.  Null and empty texts have no notices; rows that repeat an id are taken
+    together; other columns are not read; no rows give none.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -96,10 +123,25 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
               .limit(ORDINARY).select(F.explode(paragraphs(F.col("text"))).alias("paragraph")).filter(~mentions(F.col("paragraph"))))
     ordinary = [r.paragraph for r in sample.limit(ORDINARY).collect()]
     model, names, least = train_classifier(spark, ordinary)
-    found = F.when(mentions(F.col("text")), F.filter(paragraphs(F.col("text")), mentions))
-    candidates = rows.select("doc_id", F.explode_outer(found).alias("paragraph"))
-    scored = (model.transform(candidates.withColumn("grams", grams(F.coalesce("paragraph", F.lit("")))))
-              .withColumn("p", vector_to_array("probability")))
+    telling = rf"\b(?:{'|'.join(telling_words())})\b"
+    lines = paragraphs(F.col("text"))
+
+    def joined(n: int) -> Column:
+        """Every ``n`` neighbouring lines as one paragraph."""
+        def join(line: Column, i: Column) -> Column:
+            whole = F.array_join(F.slice("lines", i + 1, F.lit(n)), " ") if n > 1 else line
+            return F.struct(i.alias("first"), (i + n - 1).alias("last"), whole.alias("paragraph"))
+        return F.filter(F.transform("lines", join), lambda w: (w["last"] < F.size("lines")) & may_hold(w["paragraph"], n))
+
+    def may_hold(paragraph: Column, n: int) -> Column:
+        known = F.lower(paragraph).rlike(telling)
+        return known | mentions(paragraph) if n == 1 else known
+
+    worth = F.lower("text").rlike(telling) | mentions(F.col("text"))
+    found = F.when(worth, F.concat(*[joined(n) for n in range(1, WRAPPED + 1)]))
+    candidates = (rows.withColumn("lines", F.when(worth, lines)).select("doc_id", F.xxhash64("text").alias("of"), F.explode_outer(found).alias("w"))
+                  .select("doc_id", "of", "w.*").withColumn("grams", grams(F.coalesce("paragraph", F.lit("")))))
+    scored = model.transform(candidates).withColumn("p", vector_to_array("probability"))
     family = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
     templates = F.create_map(*[x for k, v in NOTICES.items() for x in (F.lit(k), F.array(*[grams(F.lit(p)) for p in v]))])
     held = F.exists(F.element_at(templates, F.col("family")),
@@ -108,7 +150,10 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     hits = (scored.withColumn("family", family)
             .withColumn("hit", F.when(sure, F.coalesce(held, F.lit(False))).otherwise(F.lit(False))))
     surest = F.max(F.when(F.col("hit"), F.struct(F.array_max("p").alias("probability"), F.col("paragraph").alias("notice"))))
+    alone = (F.col("first") == F.col("last")) & mentions(F.col("paragraph"))
+    unidentified = F.filter("mentioned", lambda m: ~F.exists("notices", lambda h: (h["of"] == m["of"]) & m["first"].between(h["first"], h["last"])))
     return (hits.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("hit"), F.col("family")))).alias("licences"), surest.alias("surest"),
-        F.count_if(~F.col("hit") & F.col("paragraph").isNotNull()).alias("unidentified"))
-        .select("doc_id", "licences", "surest.*", "unidentified"))
+        F.collect_set(F.when(F.col("hit"), F.struct("of", "first", "last"))).alias("notices"),
+        F.collect_list(F.when(alone, F.struct("of", "first"))).alias("mentioned"))
+        .select("doc_id", "licences", "surest.*", F.size(unidentified).cast("long").alias("unidentified")))

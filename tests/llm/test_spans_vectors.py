@@ -76,6 +76,17 @@ def test_licence_families(spark, odd_docs, no_docs):
     assert all(re.search(licences.MENTIONS, n.lower()) for notices in licences.NOTICES.values() for n in notices)
 
 
+def test_wrapped_and_varied_licence_notices(spark):
+    header = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {}"
+              " as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    texts = {header.format("General Public License"): ["GPL"], header.format("Lesser General Public\nLicense"): ["LGPL"],
+             "This text is available under CC BY-SA 4.0.": ["CC-BY-SA"],
+             "This text is available under Creative Commons Attribution 4.0 International.": ["CC-BY"]}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.scan_licences(rows).collect()}
+    assert [got[i].licences for i in range(len(texts))] == list(texts.values())
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_vector_links_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr("logscope.llm.groups.BLOCK", block)
