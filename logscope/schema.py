@@ -52,3 +52,9 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
+
+# A landed request record with the UTC date of its log time.
+LANDED_SCHEMA = T.StructType(
+    [T.StructField("record_id", T.LongType()), T.StructField("ingested_at", T.TimestampType()),
+     T.StructField("server", T.StringType())]
+    + [T.StructField(n, t) for n, t in RECORD_FIELDS] + [T.StructField("log_date", T.DateType())])

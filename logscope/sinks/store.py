@@ -1,9 +1,8 @@
 """The anomaly store: one document per anomaly, partitioned by batch and log date.
 
-Documents are written per batch; rewriting a batch replaces only its own
-partitions, so a restarted or replayed batch adds no copies.  The store can also
-be keyed by topic coordinate and merged, for jobs that see a message more than
-once.
+Documents are written per batch; rewriting a batch replaces all its documents and no
+others, so a restarted or replayed batch adds no copies.  The store can also be keyed by
+topic coordinate, for jobs that see a message more than once.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logscope.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
-from logscope.sinks.tables import merge_by_key, write_batch
+from logscope.sinks import versions
 
 STORE_SCHEMA = T.StructType(list(DOCUMENT_SCHEMA.fields) + [
     T.StructField("batch_id", T.LongType()),
@@ -69,27 +68,27 @@ def drop_anomaly_store(spark: SparkSession, name: str) -> bool:
 
 
 def write_anomaly_store(documents: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch of documents; a rewritten batch replaces its own partitions."""
-    write_batch(with_store_date(documents.select(*DOCUMENT_COLUMNS)), path, batch_id, ["log_date"])
+    """Write one batch of documents; they replace all that the batch held before."""
+    versions.replace_partition(with_store_date(documents.select(*DOCUMENT_COLUMNS)), path, "batch_id", batch_id, ("log_date",))
 
 
 def read_anomaly_store(spark: SparkSession, path: str) -> DataFrame:
     """All stored documents, with ``batch_id`` and ``log_date``."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+    return versions.read(spark, path, STORE_SCHEMA, unit="batch_id")
 
 
-def upsert_anomaly_store(spark: SparkSession, documents: DataFrame, path: str) -> None:
-    """Merge documents keyed by (partition, offset) into a store partitioned by log date.
+def upsert_anomaly_store(documents: DataFrame, path: str) -> None:
+    """Store documents keyed by (partition, offset), partitioned by log date.
 
     A document for a stored coordinate replaces it; the latest ``timeStamp`` wins
     within one call.
     """
     rows = with_store_date(documents.select("partition", "offset", *DOCUMENT_COLUMNS))
-    merge_by_key(spark, rows, path, ["partition", "offset"], "log_date", order_col="timeStamp")
+    versions.upsert(rows, path, ["partition", "offset"], "timeStamp")
 
 
 def read_keyed_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(KEYED_STORE_SCHEMA).parquet(path)
+    return versions.read(spark, path, KEYED_STORE_SCHEMA, keys=["partition", "offset"])
 
 
 def find_anomalies(documents: DataFrame, value: str, limit: int = 1, field: str = "ipAddress",

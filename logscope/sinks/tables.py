@@ -2,15 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.session import materialize
-
-# Upper bound on partition values one merge may touch; a merge is collected per
-# partition value to prune the read of the existing table.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the Hadoop file system of the session."""
@@ -32,48 +26,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .partitionBy(*partition_cols).parquet(path))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] = ()) -> None:
-    """Write one (micro-)batch under ``batch_id=<n>``, replacing an earlier attempt."""
-    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
-                         ["batch_id", *partition_cols])
-
-
-def _in_values(col: str, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
-    return cond
-
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] = (), before: list[str] = ()) -> None:
+    """Write one (micro-)batch under ``batch_id=<n>``, replacing an earlier attempt.
 
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                 partition_col: str, order_col: str | None = None) -> None:
-    """Upsert ``updates`` into the table at ``path`` keyed by ``keys``.
-
-    Rows of ``updates`` replace stored rows with the same key; within ``updates``
-    the row with the largest ``order_col`` wins.  Only partitions that receive
-    rows are rewritten.  A key must always map to the same partition value (it is
-    derived from the row), so a key is never left behind in another partition.
-    The merged partitions are materialized under the checkpoint folder before
-    the overwrite, since they are computed from the files being replaced.
+    Its folders lie in those of the columns ``before`` and hold those of ``partition_cols``.
     """
-    if order_col is not None:
-        latest = F.max_by(F.struct(*[F.col(c) for c in updates.columns if c not in keys]), F.col(order_col))
-        updates = (updates.groupBy(*keys).agg(latest.alias("_row"))
-                   .select(*keys, "_row.*").select(*updates.columns))
-    else:
-        updates = updates.dropDuplicates(keys)
-    if not path_exists(spark, path):
-        overwrite_partitions(updates, path, [partition_col])
-        return
-    updates = materialize(updates, "updates")
-    touched_df = updates.select(partition_col).distinct()
-    touched = [r[0] for r in touched_df.limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"a merge may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
-    if not touched:
-        return
-    stored = spark.read.parquet(path).filter(_in_values(partition_col, touched))
-    kept = stored.join(updates.select(*keys), on=keys, how="left_anti").select(*updates.columns)
-    merged = materialize(kept.unionByName(updates), "merge")
-    overwrite_partitions(merged, path, [partition_col])
+    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
+                         [*before, "batch_id", *partition_cols])

@@ -13,7 +13,7 @@ so a replayed batch replaces its own rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,9 +24,9 @@ from logscope.operators.detect import anomaly_flag
 from logscope.operators.documents import anomaly_documents
 from logscope.operators.parse import classify_lines
 from logscope.schema import RECORD_COLUMNS
-from logscope.sinks import store
+from logscope.sinks import store, versions
 from logscope.sinks.messages import publish_to_folder, publish_to_kafka
-from logscope.sinks.tables import merge_by_key, write_batch
+from logscope.sinks.tables import write_batch
 from logscope.sources.logfiles import lines_of_batch
 from logscope.sources.tables import spread
 from logscope.streaming.coordinates import first_deliveries
@@ -117,8 +117,7 @@ def message_landing(messages: DataFrame, root: str, trigger_seconds: float | Non
     return start(messages, process, f"{root}/_checkpoint", trigger_seconds)
 
 
-def anomaly_upsert(spark: SparkSession, messages: DataFrame, root: str,
-                   trigger_seconds: float | None = 1.0) -> StreamingQuery:
+def anomaly_upsert(messages: DataFrame, root: str, trigger_seconds: float | None = 1.0) -> StreamingQuery:
     """Merge each batch's anomaly documents into ``root/store`` keyed by (partition, offset).
 
     Replays and reruns overwrite their own rows; ``timeStamp`` is the time of
@@ -128,21 +127,19 @@ def anomaly_upsert(spark: SparkSession, messages: DataFrame, root: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         anomalies = decode_messages(spread(batch), keep=("partition", "offset")).filter(anomaly_flag())
         documents = anomaly_documents(anomalies, keep=("partition", "offset"))
-        store.upsert_anomaly_store(spark, documents, f"{root}/store")
+        store.upsert_anomaly_store(documents, f"{root}/store")
 
     return start(messages, process, f"{root}/_checkpoint", trigger_seconds)
 
 
-def record_merge(spark: SparkSession, records: DataFrame, root: str,
-                 trigger_seconds: float | None = 60.0) -> StreamingQuery:
+def record_merge(records: DataFrame, root: str, trigger_seconds: float | None = 60.0) -> StreamingQuery:
     """Merge landed records by ``record_id`` into ``root/records``, partitioned by log date.
 
-    Within a batch the latest ``ingested_at`` wins; only partitions receiving
-    rows are rewritten, so a rerun changes nothing.
+    Within a batch the latest ``ingested_at`` wins, and a later batch wins over an earlier one, so
+    a rerun changes nothing.  A batch writes only its own rows; ``versions.compact`` folds them in.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, with_log_date(spread(batch)), f"{root}/records", ["record_id"], "log_date",
-                     order_col="ingested_at")
+        versions.upsert(with_log_date(spread(batch)), f"{root}/records", ["record_id"], "ingested_at")
 
     return start(records, process, f"{root}/_checkpoint", trigger_seconds)

@@ -1,22 +1,22 @@
 """Event-time metrics on streams, with a six-hour watermark.
 
-Windows are aggregated in update mode: each micro-batch writes the windows it
-changed, under its batch id.  A window's latest row is its current value; once
-the watermark passes the window's end it no longer changes, so its latest row
-is final.  :func:`latest_windows` reads that view.
+Windows are aggregated in update mode: each micro-batch gives the windows it changed, and
+their rows replace the earlier ones.  The table holds one row per window; once the watermark
+passes a window's end, its row is final.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from logscope.functions.logtime import event_instant
+from logscope.functions.logtime import event_instant, utc_day
 from logscope.operators.codec import decode_messages
 from logscope.operators.detect import anomaly_flag, over_size, over_time
 from logscope.operators.traffic import metric_columns
-from logscope.sinks.tables import write_batch
+from logscope.sinks import versions
 from logscope.streaming.runner import start
 
 WATERMARK = "6 hours"
@@ -25,7 +25,7 @@ WATERMARK = "6 hours"
 def _windows(stream: DataFrame, root: str, trigger_seconds: float | None) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            write_batch(batch, f"{root}/windows", batch_id)
+            versions.merge(batch.withColumn("day", utc_day(F.col("window_start"))), f"{root}/windows", ["window_start"], "day")
 
     return start(stream, process, f"{root}/_checkpoint", trigger_seconds, output_mode="update")
 
@@ -64,8 +64,12 @@ def anomaly_count_stream(messages: DataFrame, root: str, trigger_seconds: float
     return _windows(agg, root, trigger_seconds)
 
 
-def latest_windows(spark: SparkSession, root: str) -> DataFrame:
-    """The latest row of every window written by a metrics stream."""
-    rows = spark.read.parquet(f"{root}/windows")
-    w = Window.partitionBy("window_start").orderBy(F.desc("batch_id"))
-    return rows.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", "batch_id")
+WINDOW = "window_start timestamp, window_end timestamp, "
+TRAFFIC = WINDOW + ("requests long, bytes long, errors_4xx long, errors_5xx long, anomalies long, "
+                    "mean_response_time double, day date")
+ANOMALY_COUNTS = WINDOW + "anomalies long, on_size long, on_time long, day date"
+
+
+def read_windows(spark: SparkSession, root: str, columns: str) -> DataFrame:
+    """The table of a metrics stream with the given columns: one row per window."""
+    return versions.read(spark, f"{root}/windows", StructType.fromDDL(columns), "day").drop("day")

@@ -6,10 +6,11 @@ from logscope.operators.codec import decode_messages
 from logscope.operators.traffic import windowed_traffic, with_event_time
 from logscope.schema import MESSAGE_SCHEMA
 from logscope.sinks import store
-from logscope.sinks.tables import merge_by_key, write_batch
+from logscope.sinks.tables import write_batch
 from logscope.sources.tables import stream_table
 from logscope.sources.topic import stream_topic
 from logscope.streaming import landing, metrics, monitor
+from logscope.streaming import coordinates
 from logscope.streaming.coordinates import first_deliveries
 
 RECORD = {"ipAddress": "10.0.0.1", "dateTime": "06/Jan/2025:10:00:00 +0000", "request": "GET",
@@ -65,6 +66,19 @@ def test_replayed_batch_keeps_its_first_deliveries(spark, tmp_path):
     assert first_deliveries(batch, path, 1).count() == 0
 
 
+def test_a_batch_reads_only_its_own_offset_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(coordinates, "BLOCK", 100)
+    path = str(tmp_path / "seen")
+
+    def rows(*found):
+        return spark.createDataFrame(found, "partition int, offset long")
+    for batch in range(4):  # partition 1 lags far behind partition 0
+        first_deliveries(rows((0, 1000 + 100 * batch), (1, batch)), path, batch)
+    late = rows((0, 1301), (0, 1300), (1, 2), (1, 7))
+    assert sorted(f[len(path):] for f in coordinates.stored_blocks(late, path)) == ["/partition=0/block=13", "/partition=1/block=0"]
+    assert sorted(map(tuple, first_deliveries(late, path, 4).collect())) == [(0, 1301), (1, 7)]
+
+
 def test_stream_equals_batch_on_topic(spark, sf0001, tmp_path):
     root = str(tmp_path / "landing")
     landing.message_landing(stream_topic(spark, dump_dir=sf0001), root, None).awaitTermination()
@@ -77,11 +91,22 @@ def test_stream_equals_batch_on_topic(spark, sf0001, tmp_path):
 def test_metrics_stream_equals_batch(spark, sf0001, tmp_path):
     root = str(tmp_path / "metrics")
     metrics.traffic_stream(stream_table(spark, sf0001, "access_records"), root, None).awaitTermination()
-    streamed = metrics.latest_windows(spark, root)
+    streamed = metrics.read_windows(spark, root, metrics.TRAFFIC)
     batch = windowed_traffic(with_event_time(spark.read.parquet(f"{sf0001}/access_records.parquet")), p95=None)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(streamed.columns).collect()))
 
 
+def test_metrics_table_holds_one_row_per_window(spark, tmp_path):
+    records, root = str(tmp_path / "records"), str(tmp_path / "metrics")
+    for minute in (5, 20, 50):
+        row = dict(RECORD, dateTime=f"06/Jan/2025:10:{minute:02d}:00 +0000")
+        spark.createDataFrame([tuple(row.values())], ", ".join(f"{k} {'int' if isinstance(v, int) else 'string'}" for k, v in row.items())) \
+            .coalesce(1).write.mode("append").parquet(f"{records}/access_records.parquet")
+        stream = spark.readStream.schema(spark.read.parquet(f"{records}/access_records.parquet").schema).parquet(f"{records}/*")
+        metrics.traffic_stream(stream, root, None).awaitTermination()
+    assert [r.requests for r in metrics.read_windows(spark, root, metrics.TRAFFIC).collect()] == [3]
+
+
 def test_replayed_batch_replaces_its_rows(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
@@ -89,13 +114,3 @@ def test_replayed_batch_replaces_its_rows(spark, tmp_path):
     write_batch(df, path, 7)
     write_batch(df.limit(1), path, 8)
     assert spark.read.parquet(path).count() == 3
-
-
-def test_merge_by_key_rerun_changes_nothing(spark, tmp_path):
-    path = str(tmp_path / "merged")
-    rows = spark.createDataFrame([(1, "x", "2025-01-01", 1), (2, "y", None, 1), (1, "z", "2025-01-01", 2)],
-                                 "id int, v string, d string, at int")
-    merge_by_key(spark, rows, path, ["id"], "d", order_col="at")
-    merge_by_key(spark, rows, path, ["id"], "d", order_col="at")
-    got = sorted((r["id"], r["v"]) for r in spark.read.parquet(path).collect())
-    assert got == [(1, "z"), (2, "y")]
