@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,3 +173,35 @@ def profiles(scored: DataFrame, limit: float = DISTANCE_LIMIT) -> DataFrame:
                  F.avg(F.col("responseTime").cast("double")).alias("mean_response_time"),
                  F.count_if(cluster_flag(limit)).alias("anomalies"),
                  F.max("distance").alias("max_distance")))
+
+
+def score_by_history(records: DataFrame, models: DataFrame, limit: float = DISTANCE_LIMIT) -> DataFrame:
+    """Score each record with the latest model trained by its ``eventTime``.
+
+    ``models`` holds the centroids of all models, with ``model_id`` and ``trained_at``.  Adds
+    ``model_id``, ``prediction``, ``distance`` and ``anomaly``, which are null where no model is that old;
+    the last three also for incomplete records.
+
+    A model is joined by the days on which it is in force.  All days after the newest model's first
+    share one key, so there are as many keys as days between the first model and the last.
+    """
+    centre = F.struct("cluster", *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    history = models.groupBy("model_id").agg(F.max("trained_at").alias("since"), F.collect_list(centre).alias("centres"))
+    newest = history.agg(F.max(F.unix_seconds("since"))).first()[0] or 0
+    in_order = Window.orderBy("since", "model_id")  # one row per model
+    history = history.withColumn("until", F.lead("since").over(in_order))
+
+    def day(at: str) -> Column:
+        return F.least(F.floor(F.unix_seconds(at) / 86400), F.lit(newest // 86400 + 1))
+    last_day = F.coalesce(day("until"), F.lit(newest // 86400 + 1))
+    history = history.select("model_id", "since", "until", "centres", F.explode(F.sequence(day("since"), last_day)).alias("day"))
+    in_force = (F.col("eventTime") >= F.col("since")) & (F.col("until").isNull() | (F.col("eventTime") < F.col("until")))
+    found = records.withColumn("r_day", day("eventTime")).join(history, (F.col("r_day") == F.col("day")) & in_force, "left")
+
+    def distance(c: Column) -> Column:
+        terms = [(F.col(f).cast("double") - c[f]) * (F.col(f).cast("double") - c[f]) for f in FEATURES]
+        return terms[0] + terms[1] + terms[2]
+    best = F.array_min(F.transform("centres", lambda c: F.struct(distance(c).alias("distance"), c["cluster"].alias("cluster"))))
+    found = found.withColumn("best", F.when(complete(), best))
+    return found.select(*[records[c] for c in records.columns], "model_id", F.col("best.cluster").alias("prediction"),
+                        F.col("best.distance").alias("distance"), (F.col("best.distance") > limit).alias("anomaly"))

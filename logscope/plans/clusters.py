@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logscope.operators import clustering as km
 from logscope.operators.detect import anomaly_label
 from logscope.operators.traffic import with_event_time
+from logscope.plans.sqltext import event_time_sql
 from logscope.schema import RECORD_COLUMNS
 from logscope.session import checkpoint_root
 from logscope.sinks.tables import overwrite_partitions, path_exists
@@ -217,6 +218,16 @@ def fit_scaled_clusters(spark: SparkSession, data_dir: str, k: int = km.DEFAULT_
         .fillna(0, ["records", "anomalies"])
 
 
+def score_with_model_in_force(spark: SparkSession, data_dir: str, limit: float = km.DISTANCE_LIMIT) -> DataFrame:
+    """Score every record with the saved model that was the latest when the request happened.
+
+    So an audit of past alerts judges them by what was known then; a model trained later changes nothing.
+    """
+    records = with_event_time(read_table(spark, data_dir, "access_records")).select("record_id", "eventTime", *km.FEATURES)
+    return km.score_by_history(records, read_table(spark, data_dir, "model_centroids"), limit).select(
+        "record_id", "model_id", "prediction", "distance", "anomaly")
+
+
 # Reference SQL (DuckDB over the landed tables) for the jobs above.  The oracle
 # pairs every record with every centroid; fine for a test, not for a job.
 def _sq(a: str, b: str) -> str:
@@ -285,3 +296,15 @@ FROM (SELECT date_trunc('second', CAST(ingested_at AS TIMESTAMP)) AS batch_start
       FROM ({SCORED_RECORDS_SQL}))
 GROUP BY 1
 """
+
+SCORE_WITH_MODEL_IN_FORCE_SQL = f"""
+WITH r AS (SELECT record_id, status, bytes, responseTime, {event_time_sql()} AS et FROM access_records),
+m AS (SELECT model_id, max(trained_at) AS since FROM model_centroids GROUP BY model_id),
+f AS (SELECT record_id, arg_max(m.model_id, (since, m.model_id)) AS model_id FROM r LEFT JOIN m ON since <= et WHERE et IS NOT NULL GROUP BY 1),
+d AS (SELECT record_id, c.cluster, (r.status - c.status) * (r.status - c.status) + (r.bytes - c.bytes) * (r.bytes - c.bytes)
+             + (r.responseTime - c.responseTime) * (r.responseTime - c.responseTime) AS distance
+      FROM r JOIN f USING (record_id) JOIN model_centroids c USING (model_id) WHERE r.bytes IS NOT NULL AND r.responseTime IS NOT NULL)
+SELECT record_id, any_value(model_id) AS model_id, CAST(arg_min(cluster, (distance, cluster)) AS INTEGER) AS prediction,
+       min(distance) AS distance, min(distance) > 100000 AS anomaly
+FROM f LEFT JOIN d USING (record_id) GROUP BY record_id
+"""

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from logscope.functions.logtime import hour_of_day, iso_weekday, utc_day
 from logscope.operators.capacity import hourly_counts
 from logscope.operators.detect import anomaly_flag
+from logscope.operators.explain import error_combinations
+from logscope.operators.in_flight import peak_in_flight
+from logscope.operators.level_shifts import level_shifts
 from logscope.operators.sessions import joined_slots, slot
 from logscope.operators.traffic import status_between, with_event_time
 from logscope.plans.records import DEFAULT_RECIPIENT, DEFAULT_SENDER
@@ -155,6 +158,36 @@ def predict_server_failures(spark: SparkSession, data_dir: str, cutoff: str = "2
     return model.transform(ahead).select("server", "day", "failed", vector_to_array("probability")[1].alias("probability"))
 
 
+def peak_requests_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most requests that each server handled at once in every hour, to size workers and connections."""
+    return peak_in_flight(_timed(spark, data_dir))
+
+
+def service_level_shifts(spark: SparkSession, data_dir: str, shortest: int = 7) -> DataFrame:
+    """Days on which a server's requests, median response time or share of errors moved to a new level.
+
+    A level lasts for ``shortest`` days with records at least.
+    """
+    days = (_timed(spark, data_dir).groupBy("server", utc_day(F.col("eventTime")).alias("day"))
+            .agg(F.count(F.lit(1)).cast("double").alias("requests"), F.percentile("responseTime", F.lit(0.5)).alias("response_time"),
+                 (F.count_if(status_between(500, 599)) / F.count(F.lit(1))).alias("error_share")))
+    series = days.unpivot(["server", "day"], ["requests", "response_time", "error_share"], "metric", "value")
+    return level_shifts(series.filter(F.col("value").isNotNull()), shortest)
+
+
+def explain_error_spike(spark: SparkSession, data_dir: str, min_errors: int = 3, min_share: float = 0.05) -> DataFrame:
+    """Combinations of server, path, method and client network that failed more than usual on the worst day.
+
+    Digits in paths are replaced by '#'; a network is the first half of an IPv4 address.  The highest
+    ``score`` explains the day best.
+    """
+    path = F.regexp_replace(F.substring_index("endpoint", "?", 1), "[0-9]+", "#")
+    records = _timed(spark, data_dir).select(
+        utc_day(F.col("eventTime")).alias("day"), F.coalesce(status_between(500, 599), F.lit(False)).alias("error"), "server",
+        path.alias("path"), F.upper("request").alias("method"), F.substring_index("ipAddress", ".", 2).alias("network"))
+    return error_combinations(records, ["server", "path", "method", "network"], min_errors, min_share)
+
+
 # Reference SQL (DuckDB over the landed tables) for the jobs above.
 SILENT_SERVERS_SQL = f"""
 WITH hours AS (SELECT server, date_trunc('hour', {event_time_sql()}) AS h FROM access_records WHERE {event_time_sql()} IS NOT NULL),
@@ -178,3 +211,33 @@ SELECT server, min(et) AS started_at, max(et) AS ended_at, count(*) AS anomalies
        arg_min(record_id, (-coalesce(responseTime, -2147483648)::BIGINT, record_id)) AS worst_record_id
 FROM numbered GROUP BY server, incident
 """
+
+PEAK_REQUESTS_IN_FLIGHT_SQL = f"""
+WITH requests AS (SELECT server, epoch_ms(et) AS s, epoch_ms(et) + greatest(responseTime, 1) AS e
+                  FROM (SELECT *, {event_time_sql()} AS et FROM access_records) WHERE et IS NOT NULL AND responseTime >= 0),
+hours AS (SELECT server, h, greatest(s, h * 3600000) AS s, least(e, (h + 1) * 3600000) AS e
+          FROM (SELECT *, unnest(range(s // 3600000, (e - 1) // 3600000 + 1)) AS h FROM requests)),
+loads AS (SELECT a.server, a.h, a.s, count(*) AS load FROM (SELECT DISTINCT server, h, s FROM hours) a
+          JOIN hours b ON a.server = b.server AND a.h = b.h AND b.s <= a.s AND b.e > a.s GROUP BY ALL)
+SELECT server, make_timestamp(h * 3600000000) AS window_start, max(load) AS peak,
+       make_timestamp(arg_min(s, (-load, s)) * 1000) AS peak_at,
+       (SELECT CAST(sum(e - s) AS BIGINT) FROM hours WHERE hours.server = loads.server AND hours.h = loads.h) AS busy_ms
+FROM loads GROUP BY server, h
+"""
+
+EXPLAIN_ERROR_SPIKE_SQL = f"""
+WITH r AS (SELECT CAST(et AS DATE) AS day, CAST(status BETWEEN 500 AND 599 AS INTEGER) AS error, server,
+                  regexp_replace(split_part(endpoint, '?', 1), '[0-9]+', '#', 'g') AS path, upper(request) AS method,
+                  CASE WHEN ipAddress LIKE '%.%' THEN array_to_string(string_split(ipAddress, '.')[1:2], '.') ELSE ipAddress END AS network
+           FROM (SELECT *, {event_time_sql()} AS et FROM access_records) WHERE et IS NOT NULL),
+s AS (SELECT avg(error) AS s FROM r),
+worst AS (SELECT day AS worst, sum(error) AS failed FROM r GROUP BY day
+          ORDER BY sum(error) * (SELECT count(*) FROM r) - count(*) * (SELECT sum(error) FROM r) DESC, day LIMIT 1),
+c AS (SELECT server, path, method, network, count(*) FILTER (WHERE day = worst) AS requests,
+             CAST(coalesce(sum(error) FILTER (WHERE day = worst), 0) AS BIGINT) AS errors, any_value(failed) AS failed,
+             count(*) FILTER (WHERE day <> worst) AS others, coalesce(sum(error) FILTER (WHERE day <> worst), 0) AS other_errors
+      FROM r, worst GROUP BY CUBE (server, path, method, network) HAVING grouping(server, path, method, network) < 15),
+e AS (SELECT *, requests * (other_errors + 10 * s) / (others + 10) AS expected FROM c, s WHERE errors >= 3 AND errors / failed >= 0.05)
+SELECT server, path, method, network, requests, errors, expected, errors * ln(errors / expected) - errors + expected AS score
+FROM e WHERE errors > expected
+"""
