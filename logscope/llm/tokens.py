@@ -8,8 +8,8 @@ from itertools import chain
 
 import numpy as np
 
-# Words remembered per Python worker; the memory is started anew beyond that.
-KNOWN_WORDS = 500_000
+# Words learned per Python worker before the older half of its memory is forgotten.
+KNOWN_WORDS = 450_000
 JOINED = 256
 WORD = re.compile(rb"([a-z\x80-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -25,7 +25,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.full = Tokenizer.from_file(path)
+        # Words used since the last forgetting, and those used before it.
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         vocabulary = self.full.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
@@ -46,7 +48,13 @@ class WordTokenizer:
                 other.append(w)
         tails = sorted({t for uses in plain.values() for _, t in uses})
         tail_ids = {t: i.tobytes() for t, i in zip(tails, self._encode([t.decode() for t in tails]))}
-        cores = list(plain)
+        cores = []
+        for core, uses in plain.items():
+            ids = self.known.get(core) or self.older.get(core)
+            if ids is None:
+                cores.append(core)
+            else:
+                self.known.update((w, ids + tail_ids[tail]) for w, tail in uses)
         groups = [cores[i:i + JOINED] for i in range(0, len(cores), JOINED)]
         for group, ids in zip(groups, self._encode([b" ".join(g).decode() for g in groups])):
             cuts = np.flatnonzero(self.ends[ids]) + 1
@@ -66,10 +74,13 @@ class WordTokenizer:
         raw = [(t or "").encode() for t in texts]
         words = [(r if b"<|" in r else r.lower()).split() for r in raw]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in set(chain.from_iterable(words)) if w not in self.known]
+            self.older, self.known = self.known, {}
+        new = set(chain.from_iterable(words)).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        new -= again
         if new:
-            self._learn(new)
+            self._learn(list(new))
         known = self.known.__getitem__
         return [b"".join(map(known, w)) for w in words]
 
