@@ -87,6 +87,22 @@ def test_wrapped_and_varied_licence_notices(spark):
     assert [got[i].licences for i in range(len(texts))] == list(texts.values())
 
 
+def test_notices_that_resemble_another_licence(spark):
+    texts = {"This program is licensed under the GNU Affero General Public License, version 3.": ["AGPL"],
+             "This program is made available under the Eclipse Public License 2.0.": ["EPL-2.0"],
+             "This project is not licensed under the terms of the MIT license.": [],
+             "This work is licensed under the terms of the House Public License 2.0.": [],
+             "This project is licensed under the terms of the ISC license.": ["ISC"],
+             "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA"], "Released under the Unlicense.": ["Unlicense"],
+             "Wir gehen mit dem Hund in den Park.\nEr spielt mit dem Ball.": []}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.scan_licences(rows).collect()}
+    assert [got[i].licences for i in range(len(texts))] == list(texts.values())
+    notices = [(i, k, n) for i, (k, n) in enumerate((k, n) for k, v in licences.NOTICES.items() for n in v)]
+    got = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(notices, "doc_id long, family string, text string")).collect()}
+    assert [(n, got[i].licences) for i, _, n in notices] == [(n, [k]) for _, k, n in notices]
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_vector_links_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr("logscope.llm.groups.BLOCK", block)
