@@ -1,6 +1,6 @@
 """Reading the log time and bucketing instants by UTC calendar units.
 
-Log times look like ``27/Dec/2037:12:00:00 +0530``: a wall clock followed by a
+Log times look like ``19/Aug/2024:07:45:10 +0530``: a wall clock followed by a
 signed offset.  The wall clock is kept as a zoneless timestamp (``logDateTime``)
 and the true instant (wall clock minus offset) as a timestamp (``eventTime``).
 Month abbreviations are read in any case; impossible dates give null.

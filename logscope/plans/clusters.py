@@ -6,19 +6,22 @@ Saved models live in a centroid table with the layout of ``model_centroids``
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.operators import clustering as km
+from logscope.operators import isolation
 from logscope.operators.detect import anomaly_label
 from logscope.operators.traffic import with_event_time
 from logscope.plans.sqltext import event_time_sql
 from logscope.schema import RECORD_COLUMNS
-from logscope.session import checkpoint_root
+from logscope.session import checkpoint_root, materialize
 from logscope.sinks.tables import overwrite_partitions, path_exists
-from logscope.sources.tables import read_table
+from logscope.sources.tables import read_table, spread
 
 DEFAULT_MODEL = "km-2025-02-16"
 # Stands for the model that the last refresh kept.
@@ -228,6 +231,20 @@ def score_with_model_in_force(spark: SparkSession, data_dir: str, limit: float =
         "record_id", "model_id", "prediction", "distance", "anomaly")
 
 
+def isolation_anomalies(spark: SparkSession, data_dir: str, share: float = 0.02, model_path: str | None = None) -> DataFrame:
+    """Score how easily each complete record is isolated, and flag the ``share`` that is easiest.
+
+    Needs no distance limit and no scaling.  The forest is saved in ``model_path``; later runs over the
+    same tables, and streams, load it from there.
+    """
+    path = model_path or f"{checkpoint_root(spark)}/logscope/isolation/{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    records = _records(spark, data_dir).filter(km.complete())
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        isolation.grow_forest(records).write.mode("append").parquet(path)
+    scored = materialize(spread(records).select("record_id", isolation.isolation_score(spark.read.parquet(path)).alias("score")), "isolation")
+    return isolation.most_isolated(scored, share)
+
+
 # Reference SQL (DuckDB over the landed tables) for the jobs above.  The oracle
 # pairs every record with every centroid; fine for a test, not for a job.
 def _sq(a: str, b: str) -> str:

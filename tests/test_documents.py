@@ -27,13 +27,13 @@ def test_threshold_accepts_long_columns(spark):
 
 def test_log_time_cases(spark):
     cases = [
-        ("27/Dec/2037:12:00:00 +0530", dt.datetime(2037, 12, 27, 12), dt.datetime(2037, 12, 27, 6, 30)),
-        ("27/dec/2037:12:00:00 +0530", dt.datetime(2037, 12, 27, 12), dt.datetime(2037, 12, 27, 6, 30)),
-        ("27/Dec/2037:12:00:00 -0500", dt.datetime(2037, 12, 27, 12), dt.datetime(2037, 12, 27, 17, 0)),
+        ("19/Aug/2024:07:45:10 +0530", dt.datetime(2024, 8, 19, 7, 45, 10), dt.datetime(2024, 8, 19, 2, 15, 10)),
+        ("19/aug/2024:07:45:10 +0530", dt.datetime(2024, 8, 19, 7, 45, 10), dt.datetime(2024, 8, 19, 2, 15, 10)),
+        ("19/Aug/2024:07:45:10 -0500", dt.datetime(2024, 8, 19, 7, 45, 10), dt.datetime(2024, 8, 19, 12, 45, 10)),
         ("31/Apr/2023:12:00:00 +0000", None, None),
-        ("27/Foo/2037:12:00:00 +0530", None, None),
-        ("27/December/2037:12:00:00 +0000", None, None),
-        ("27/Dec/2037:24:00:00 +0000", None, None),
+        ("19/Foo/2024:07:45:10 +0530", None, None),
+        ("19/August/2024:07:45:10 +0000", None, None),
+        ("19/Aug/2024:24:00:00 +0000", None, None),
         (None, None, None),
     ]
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, dateTime string")
@@ -44,15 +44,15 @@ def test_log_time_cases(spark):
 
 
 def test_log_time_does_not_depend_on_session_zone(spark):
-    df = spark.createDataFrame([("27/Dec/2037:12:00:00 +0530",)], "dateTime string")
+    df = spark.createDataFrame([("19/Aug/2024:07:45:10 +0530",)], "dateTime string")
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         row = with_log_time(df).select("logDateTime", F.unix_seconds("eventTime").alias("s")).collect()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert row["logDateTime"] == dt.datetime(2037, 12, 27, 12)
-    assert row["s"] == int(dt.datetime(2037, 12, 27, 6, 30, tzinfo=dt.timezone.utc).timestamp())
+    assert row["logDateTime"] == dt.datetime(2024, 8, 19, 7, 45, 10)
+    assert row["s"] == int(dt.datetime(2024, 8, 19, 2, 15, 10, tzinfo=dt.timezone.utc).timestamp())
 
 
 FIELDS = "ipAddress string, dateTime string, request string, endpoint string, protocol string, " \

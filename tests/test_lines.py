@@ -2,45 +2,46 @@
 
 from logscope.operators.parse import classify_lines, parse_access_logs, rejected_lines
 
-BASE = '10.0.0.1 - - [14/Apr/2023:10:32:11 +0000] "GET /a/b HTTP/1.1" 200 1234 "-" "UA/1.0" 56'
+# An invented request.
+BASE = '203.0.113.77 - - [03/Sep/2024:21:47:06 +0100] "DELETE /carts/8 HTTP/2.0" 404 917 "-" "till/3.2" 318'
 
 # (changed line, accepted?, expected overrides of parsed fields)
 CASES = [
     (BASE, True, {}),
-    (BASE.replace(" 56", " slow"), False, {}),
-    (BASE.replace('"GET', '"HEAD'), False, {}),
-    (BASE.replace("+0000", "-0700"), False, {}),
-    (BASE.replace("/a/b", "/a.html"), False, {}),
-    (BASE.replace("/a/b", "/a?x=1"), False, {}),
-    (BASE.replace("/a/b ", ""), False, {}),
-    (BASE.replace(" HTTP/1.1", "HTTP/1.1"), False, {}),
-    (BASE.replace("/a/b", "a/b"), True, {"endpoint": "a/b"}),
+    (BASE.replace(" 318", " slow"), False, {}),
+    (BASE.replace('"DELETE', '"HEAD'), False, {}),
+    (BASE.replace("+0100", "-0700"), False, {}),
+    (BASE.replace("/carts/8", "/carts.html"), False, {}),
+    (BASE.replace("/carts/8", "/carts?x=1"), False, {}),
+    (BASE.replace("/carts/8 ", ""), False, {}),
+    (BASE.replace(" HTTP/2.0", "HTTP/2.0"), False, {}),
+    (BASE.replace("/carts/8", "carts/8"), True, {"endpoint": "carts/8"}),
     (BASE.replace('"-"', '"https://example.com"'), False, {}),
     (BASE.replace('"-"', '"http://example.com/x"'), True, {"referrer": "http://example.com/x"}),
     (BASE.replace('"-"', '"http://example.com:80/"'), False, {}),
     (BASE.replace('"-"', '""'), False, {}),
-    (BASE.replace(" 1234 ", " - "), False, {}),
+    (BASE.replace(" 917 ", " - "), False, {}),
     (BASE.replace("- - [", "- bob ["), False, {}),
-    (BASE.replace("10.0.0.1", "::1"), False, {}),
-    (BASE.replace("10.0.0.1", "999.999.999.999"), True, {"ipAddress": "999.999.999.999"}),
-    (BASE.replace(" 56", " 56.9ms"), True, {"responseTime": 56}),
+    (BASE.replace("203.0.113.77", "::1"), False, {}),
+    (BASE.replace("203.0.113.77", "999.999.999.999"), True, {"ipAddress": "999.999.999.999"}),
+    (BASE.replace(" 318", " 318.9ms"), True, {"responseTime": 318}),
     (BASE + ' "x"', False, {}),
-    (BASE.replace('"UA/1.0"', '"UA/1.0" "x"'), True, {"userAgent": "UA/1.0x"}),
-    (BASE.replace('"-" "UA', '"-"  "UA'), True, {"userAgent": "  UA/1.0"}),
-    (BASE.replace("200 1234", "2001234"), True, {"status": 200, "bytes": 1234}),
-    (BASE.replace("Apr", "Foo"), True, {"dateTime": "14/Foo/2023:10:32:11 +0000"}),
-    (BASE.replace(" 1234 ", " 2147483648 "), False, {}),
-    (BASE.replace('"UA/1.0"', '""'), True, {"userAgent": ""}),
+    (BASE.replace('"till/3.2"', '"till/3.2" "x"'), True, {"userAgent": "till/3.2x"}),
+    (BASE.replace('"-" "till', '"-"  "till'), True, {"userAgent": "  till/3.2"}),
+    (BASE.replace("404 917", "404917"), True, {"status": 404, "bytes": 917}),
+    (BASE.replace("Sep", "Foo"), True, {"dateTime": "03/Foo/2024:21:47:06 +0100"}),
+    (BASE.replace(" 917 ", " 2147483648 "), False, {}),
+    (BASE.replace('"till/3.2"', '""'), True, {"userAgent": ""}),
     ("", False, {}),
     ("   ", False, {}),
     (BASE + "\r", True, {}),
     ("  " + BASE, True, {}),
-    (BASE.replace("UA/1.0", "agent ünïcødé 🚀"), True, {"userAgent": "agent ünïcødé 🚀"}),
+    (BASE.replace("till/3.2", "agent ünïcødé 🚀"), True, {"userAgent": "agent ünïcødé 🚀"}),
 ]
 
-EXPECTED_BASE = {"ipAddress": "10.0.0.1", "dateTime": "14/Apr/2023:10:32:11 +0000", "request": "GET",
-                 "endpoint": "/a/b", "protocol": "HTTP/1.1", "status": 200, "bytes": 1234, "referrer": "-",
-                 "userAgent": "UA/1.0", "responseTime": 56}
+EXPECTED_BASE = {"ipAddress": "203.0.113.77", "dateTime": "03/Sep/2024:21:47:06 +0100", "request": "DELETE",
+                 "endpoint": "/carts/8", "protocol": "HTTP/2.0", "status": 404, "bytes": 917, "referrer": "-",
+                 "userAgent": "till/3.2", "responseTime": 318}
 
 
 def _lines(spark, values):
@@ -60,8 +61,8 @@ def test_each_case(spark):
 
 
 def test_overflow_reason(spark):
-    lines = _lines(spark, [BASE.replace(" 56", " 99999999999"), BASE.replace(" 56", " x"),
-                           BASE.replace(" 1234 ", " 2147483648 ")])
+    lines = _lines(spark, [BASE.replace(" 318", " 99999999999"), BASE.replace(" 318", " x"),
+                           BASE.replace(" 917 ", " 2147483648 ")])
     reasons = {r["line_no"]: r["reason"] for r in rejected_lines(lines).collect()}
     assert reasons == {1: "overflow", 2: "format", 3: "overflow"}
 

@@ -6,10 +6,11 @@ from logscope.operators.parse import parse_access_logs
 from logscope.sources.logfiles import read_log_files, stream_log_files
 from logscope.streaming import landing
 
-GOOD = '10.0.0.1 - - [14/Apr/2023:10:32:11 +0000] "GET /a/b HTTP/1.1" 200 1234 "-" "UA/1.0" 56'
+# An invented request.
+GOOD = '203.0.113.77 - - [03/Sep/2024:21:47:06 +0100] "DELETE /carts/8 HTTP/2.0" 404 917 "-" "till/3.2" 318'
 FILES = {
     "logs/2025-01-06/web-a01/access-00.log": [GOOD, "", "   ", GOOD + "\r", "  " + GOOD, "junk \x7f"],
-    "logs/2025-01-07/web-a01/access-00.log": [GOOD.replace("14/Apr", "15/Apr"), GOOD],
+    "logs/2025-01-07/web-a01/access-00.log": [GOOD.replace("03/Sep", "04/Sep"), GOOD],
     "logs/2025-01-07/api-c01/access-00.log": [],
 }
 
