@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from logscope.functions.logtime import month_start, utc_day, week_start
 from logscope.operators.sessions import joined_slots, slot
 from logscope.operators.traffic import with_event_time
 from logscope.plans.sqltext import event_time_sql
-from logscope.session import materialize
+from logscope.session import checkpoint_root, materialize
+from logscope.sinks import versions
 from logscope.sources.tables import read_table
 
+DAILY_CLIENTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("clients", T.BinaryType()),
+                              T.StructField("year", T.IntegerType())])
+
 
 def client_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Visits of each client address: how long it stays, where it enters and where it leaves.
@@ -57,6 +65,36 @@ def slow_clients(spark: SparkSession, data_dir: str, min_clients: int = 5, min_r
                              & (F.col("slower") >= min_share * F.col("requests")))
 
 
+def returning_clients(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """How many clients each week and month had, and how many of them came in the one before, too.
+
+    Every UTC day is kept in ``store`` as a sketch of fixed size, which outlives the raw records.
+    Records that come later are added to their day, and adding records again changes nothing.  Weeks and
+    months are worked out from the stored days; both figures are estimates, within about two percent.
+    """
+    path = store or f"{checkpoint_root(spark)}/logscope/daily-clients/{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    timed = with_event_time(read_table(spark, data_dir, "access_records"))
+    fresh = (timed.groupBy(utc_day(F.col("eventTime")).alias("day")).agg(F.hll_sketch_agg("ipAddress", 14).alias("clients"))
+             .select("day", F.year("day").alias("year"), "clients"))
+    days = versions.read(spark, path, DAILY_CLIENTS, "year").unionByName(fresh)
+    # A sketch joined with itself estimates alike however often records are added.
+    versions.merge(days.groupBy("day", "year").agg(F.hll_union_agg("clients").alias("c"))
+                   .select("day", F.hll_union("c", "c").alias("clients"), "year"), path, ["day"], "year")
+
+    days = versions.read(spark, path, DAILY_CLIENTS, "year")
+    starts = F.array(F.struct(F.lit("week").alias("period"), week_start(F.col("day")).alias("period_start")),
+                     F.struct(F.lit("month").alias("period"), month_start(F.col("day")).alias("period_start")))
+    periods = materialize(days.select("clients", F.inline(starts)).groupBy("period", "period_start")
+                          .agg(F.hll_union_agg("clients").alias("clients")), "client-periods")
+    following = F.when(F.col("period") == "week", F.date_add("period_start", 7)).otherwise(F.add_months("period_start", 1))
+    before = periods.select("period", following.alias("period_start"), F.col("clients").alias("earlier"))
+    both = periods.join(before, ["period", "period_start"], "left")
+    own = F.hll_sketch_estimate("clients")
+    again = own + F.hll_sketch_estimate("earlier") - F.hll_sketch_estimate(F.hll_union("clients", "earlier"))
+    return both.select("period", "period_start", own.alias("clients"),
+                       F.greatest(F.least(F.coalesce(again, F.lit(0)), own), F.lit(0)).cast("long").alias("returning"))
+
+
 # Reference SQL (DuckDB over the landed tables) for the jobs above.
 CLIENT_VISITS_SQL = f"""
 WITH timed AS (SELECT *, {event_time_sql()} AS et FROM access_records),

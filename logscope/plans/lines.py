@@ -9,6 +9,7 @@ from logscope.functions.grammar import ACCESS_LINE_PATTERN, WIDER_LINE_PATTERN
 from logscope.operators import parse
 from logscope.operators.codec import encode_messages as encode
 from logscope.operators.detect import threshold_anomalies
+from logscope.operators.templates import line_templates
 from logscope.plans.sqltext import ANOMALY_SQL, LINE_GROUPS_SQL, PARSED_LINES_SQL
 from logscope.session import job_folder, materialize
 from logscope.sinks.quarantine import recover_lines
@@ -80,6 +81,14 @@ def rejection_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rejected")))
 
 
+def rejected_line_formats(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """The formats behind the rejected lines: each template with its count and first line.
+
+    See :func:`logscope.operators.templates.line_templates`.
+    """
+    return line_templates(rejected_lines(spark, data_dir), min_share)
+
+
 # Reference SQL (DuckDB over the landed tables) for the jobs above.
 _ACCEPTED = "matched AND status_i IS NOT NULL AND bytes_i IS NOT NULL AND rt_i IS NOT NULL"
 _RECORD_SQL = ("m.ipAddress AS ipAddress, m.dateTime AS dateTime, m.request AS request, "
@@ -124,3 +133,16 @@ SELECT TRY_CAST(try_strptime(split_part(file, '/', 2), '%Y-%m-%d') AS DATE) AS f
        NULLIF(split_part(file, '/', 3), '') AS server, reason, count(*) AS rejected
 FROM ({REJECTED_LINES_SQL}) GROUP BY ALL
 """
+
+REJECTED_LINE_FORMATS_SQL = f"""
+WITH r AS (SELECT file, line_no, value, list_filter(regexp_split_to_array(regexp_replace(regexp_replace(
+                  value, '[A-Za-z]+', 'a', 'g'), '[0-9]+', '0', 'g'), '[\\x09-\\x0D\\x20]+'), lambda w: w <> '') AS words
+           FROM ({REJECTED_LINES_SQL})),
+p AS (SELECT file, line_no, unnest(range(0, len(words) + 1)) AS n, words FROM r),
+common AS (SELECT words[1:n] AS beginning FROM p GROUP BY n, words[1:n]
+           HAVING count(*) >= 2 AND count(*) / (SELECT count(*) FROM r) >= 0.01),
+longest AS (SELECT file, line_no, max(n) AS n FROM p WHERE n = 0 OR words[1:n] IN (SELECT beginning FROM common) GROUP BY ALL)
+SELECT array_to_string(words[1:n] || CASE WHEN len(words) > n THEN ['*'] ELSE [] END, ' ') AS template, count(*) AS lines,
+       arg_min(value, (file, line_no)) AS example
+FROM r JOIN longest USING (file, line_no) GROUP BY 1
+"""
