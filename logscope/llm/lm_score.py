@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -104,19 +105,19 @@ def learn_model(texts: DataFrame) -> TextModel:
         if learner:
             yield pd.DataFrame({"block": [-1], "data": [learner.summary().tobytes()]})
             for i, counts in enumerate(learner.counts.reshape(-1, 2 * BLOCK)):
-                if counts.any():
-                    yield pd.DataFrame({"block": [i], "data": [packed(counts)]})
+                if counts.any():  # most counts are small, so a block shrinks to a few bits per slot
+                    yield pd.DataFrame({"block": [i], "data": [compress(packed(counts), 1)]})
 
     def add(a: tuple[bool, bytes], b: tuple[bool, bytes]) -> tuple[bool, bytes]:
         if a[0]:
-            total = unpacked(a[1]).astype(np.uint64) + unpacked(b[1])
-            return True, packed(np.minimum(total, (1 << 32) - 1))
+            total = unpacked(decompress(a[1])).astype(np.uint64) + unpacked(decompress(b[1]))
+            return True, compress(packed(np.minimum(total, (1 << 32) - 1)), 1)
         return False, (np.frombuffer(a[1]) + np.frombuffer(b[1])).tobytes()
 
     def predict(value: tuple[bool, bytes]) -> bytes:
         if not value[0]:
             return value[1]
-        zeros, ones = unpacked(value[1]).reshape(-1, 2).T.astype(np.float32)
+        zeros, ones = unpacked(decompress(value[1])).reshape(-1, 2).T.astype(np.float32)
         return stretch(zeros, ones).tobytes()
 
     cores, splits = texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions()
