@@ -114,3 +114,16 @@ def test_replayed_batch_replaces_its_rows(spark, tmp_path):
     write_batch(df, path, 7)
     write_batch(df.limit(1), path, 8)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_streams_read_tables_of_many_files(spark, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "landing")
+    for rows in ([_msg(1, 0), _msg(2, 1)], [_msg(3, 2)]):
+        _land(spark, f"{folder}/log_messages.parquet", rows)
+    _land(spark, f"{folder}/old_log_messages.parquet", [_msg(9, 2)])
+    landing.message_landing(stream_topic(spark, dump_dir=folder), root, None).awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(f"{root}/records").collect()) == [1, 2, 3]
+    seen = []
+    query = stream_table(spark, folder, "log_messages").writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+    query.option("checkpointLocation", str(tmp_path / "seen")).trigger(availableNow=True).start().awaitTermination()
+    assert sum(seen) == 3
