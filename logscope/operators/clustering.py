@@ -10,21 +10,29 @@ plain generated expressions, evaluated row by row without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+import pandas as pd
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logscope.schema import RECORD_COLUMNS
+from logscope.sources.tables import spread
+from logscope.workers import ship_with_tasks
 
 FEATURES = ("status", "bytes", "responseTime")
 # Largest model that is compiled into a scoring expression.
 MAX_CENTROIDS = 1024
 # Squared-distance limit above which a record is a cluster anomaly (radius ~316.2).
 DISTANCE_LIMIT = 100000.0
+# The most records near the borders of clusters that are read without a Spark job.
+NEAR_ROWS = 50_000
 DEFAULT_K = 10
 DEFAULT_SEED = 1
 
@@ -47,44 +55,109 @@ def assemble_features(records: DataFrame, keep: tuple[str, ...] = ("record_id",)
     return records.filter(complete()).select(*keep, arr.alias("features"))
 
 
-def _vectors(records: DataFrame) -> DataFrame:
-    doubles = records.filter(complete()).select(*[F.col(c).cast("double").alias(c) for c in FEATURES])
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(doubles).select("features")
+@dataclass
+class FittedClusters:
+    """A converged model: its centroids and the number of records nearest to each."""
+
+    centres: np.ndarray
+    records: np.ndarray
+
+    def clusterCenters(self) -> list[np.ndarray]:
+        return list(self.centres)
+
+    def explained(self) -> float:
+        """The squares of all records less the model's cost, so the best of several models has the most."""
+        return float(self.records @ (self.centres**2).sum(axis=1))
+
+
+def _add_up(frames: Iterator[pd.DataFrame], centres: np.ndarray, reach: np.ndarray | None = None) -> Iterator[pd.DataFrame]:
+    """Sums of the records by their nearest centroid.
+
+    A row of ``frames`` and of the result is a record (``cluster`` -1) or the sum of ``n`` records
+    that belong to ``cluster``.  With a ``reach`` for each centroid, records that could change
+    their cluster while no centroid moves farther than its reach stay as they are.
+    """
+    columns, total = ["cluster", "n", *FEATURES], np.zeros((len(centres), 4))
+    for frame in frames:
+        rows = frame.to_numpy(np.float64)
+        added = rows[:, 0] >= 0
+        np.add.at(total, rows[added, 0].astype(np.int64), rows[added, 1:])
+        rows = rows[~added]
+        away = sum((rows[:, i + 2, None] - centres[:, i]) ** 2 for i in range(len(FEATURES)))
+        nearest = away.argmin(axis=1)
+        if reach is not None:
+            own = (np.arange(len(rows)), nearest)
+            away = np.sqrt(away)
+            limit = away[own] + reach[nearest]
+            away -= reach
+            away[own] = np.inf
+            sure = away.min(axis=1) > limit
+            yield pd.DataFrame(rows[~sure], columns=columns)
+            rows, nearest = rows[sure], nearest[sure]
+        for i in range(total.shape[1]):
+            total[:, i] += np.bincount(nearest, rows[:, i + 1], len(centres))
+    yield pd.DataFrame(np.column_stack([np.arange(len(centres)), total]), columns=columns)
+
+
+def _converge(points: DataFrame, centres: np.ndarray, tol: float) -> FittedClusters:
+    """Lloyd iterations over all records until no centroid moves more than ``tol``.
+
+    The nearer the centroids come to their final places, the fewer records can still change their
+    cluster.  The others are added up once, so most iterations read only those few; up to
+    ``NEAR_ROWS`` of them are read without a Spark job.
+    """
+    def add_up(rows: DataFrame, reach: np.ndarray | None = None) -> DataFrame:
+        at = centres
+        return rows.mapInPandas(lambda frames: _add_up(frames, at, reach), rows.schema)
+
+    near, few, origin, reach = points, None, centres, np.zeros(len(centres))
+    while True:
+        sums = next(_add_up(iter([few]), centres)) if few is not None else add_up(near).toPandas()
+        total = sums.groupby("cluster").sum().to_numpy()
+        n = total[:, :1]
+        means = np.where(n > 0, total[:, 1:] / np.maximum(n, 1), centres)
+        moved = np.linalg.norm(means - centres, axis=1)
+        centres = means
+        if moved.max() > tol and (np.linalg.norm(centres - origin, axis=1) <= reach).all():
+            continue
+        if near is not points:
+            near.unpersist()
+        if moved.max() <= tol:
+            return FittedClusters(centres, n[:, 0])
+        origin, reach = centres, 16 * np.maximum(moved, moved.max() / 100)
+        near = add_up(points, reach).persist()
+        few = near.toPandas() if near.count() <= NEAR_ROWS else None
 
 
 def fit_kmeans(records: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
-               max_iter: int = 100, tol: float = 1e-4, restarts: int = 2) -> KMeansModel | None:
+               tol: float = 1e-4, restarts: int = 2) -> FittedClusters | None:
     """Fit k-means on the complete records, or return None when there are none.
 
     k-means|| initialisation can settle in a local optimum (two true clusters
     sharing a centroid), so the fit is run from ``restarts`` seeds (``seed``,
     ``seed + 1``, ...) and the model with the lowest cost is kept.  The restarts
     are independent Spark jobs over the same persisted features and run
-    concurrently.  Lloyd iterations run until no centroid moves more than
-    ``tol``; a fit that has not settled after ``max_iter`` is run again with more.
+    concurrently.  Lloyd iterations run until no centroid moves more than ``tol``.
     """
-    vectors = _vectors(records).persist()
+    ship_with_tasks()
+    doubles = records.filter(complete()).select(*[F.col(c).cast("double").alias(c) for c in FEATURES])
+    points = spread(doubles).select(F.lit(-1.0).alias("cluster"), F.lit(1.0).alias("n"), *FEATURES).persist()
     try:
-        if vectors.isEmpty():
+        if points.isEmpty():
             return None
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points).select("features")
 
-        def fit(attempt: int) -> KMeansModel:
-            steps = max_iter
-            while True:
-                model = KMeans(k=k, seed=seed + attempt, maxIter=steps, tol=tol, initSteps=5,
-                               featuresCol="features").fit(vectors)
-                if model.summary.numIter < steps:
-                    return model
-                steps *= 4
+        def fit(attempt: int) -> FittedClusters:
+            first = KMeans(k=k, seed=seed + attempt, maxIter=1, initSteps=5, featuresCol="features").fit(vectors)
+            return _converge(points, np.array(first.clusterCenters()), tol)
 
         with ThreadPoolExecutor(max_workers=max(1, restarts)) as pool:
-            models = list(pool.map(fit, range(max(1, restarts))))
-        return min(models, key=lambda m: m.summary.trainingCost)
+            return max(pool.map(fit, range(max(1, restarts))), key=FittedClusters.explained)
     finally:
-        vectors.unpersist()
+        points.unpersist()
 
 
-def model_centroids(spark: SparkSession, model: KMeansModel | None) -> DataFrame:
+def model_centroids(spark: SparkSession, model: FittedClusters | None) -> DataFrame:
     """The model's centroids as ``cluster, status, bytes, responseTime`` rows."""
     if model is None:
         return spark.createDataFrame([], CENTROID_COLUMNS)

@@ -5,6 +5,7 @@ import pytest
 
 from logscope.operators import clustering as km
 from logscope.plans import clusters
+from logscope.sources.tables import spread
 
 
 def _planted(spark):
@@ -120,3 +121,18 @@ def test_saved_model_is_found_and_replaced(spark, sf0001, tmp_path):
     clusters.fit_clusters(spark, sf0001, k=3, model_id="new-model", store=store)
     assert clusters.load_model(spark, store, "new-model").count() == 3
     assert clusters.model_store(spark) == clusters.model_store(spark)
+
+
+def test_border_records_alone_settle_the_centroids(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    pts = np.rint(np.concatenate([rng.normal(m, 60, (400, 3)) for m in (300, 500, 700)]))
+    points = spread(spark.createDataFrame([(-1.0, 1.0, *map(float, p)) for p in pts],
+                                          "cluster double, n double, status double, bytes double, responseTime double"))
+    want = pts[:3]
+    for _ in range(300):
+        _, lab = _cost(pts, want)
+        want = np.array([pts[lab == j].mean(axis=0) for j in range(3)])
+    got = km._converge(points, pts[:3], 1e-4)
+    assert np.allclose(got.centres, want) and got.records.sum() == len(pts)
+    monkeypatch.setattr(km, "NEAR_ROWS", 0)
+    assert np.allclose(km._converge(points, pts[:3], 1e-4).centres, want)
