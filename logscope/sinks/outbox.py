@@ -59,6 +59,7 @@ class PickupFolderSender:
 
     def __init__(self, folder: str):
         self.folder = folder
+        self.place: tuple[fs.FileSystem, str] | None = None
 
     def __call__(self, sender: str, recipient: str, subject: str, body: str) -> None:
         msg = EmailMessage()
@@ -66,8 +67,11 @@ class PickupFolderSender:
         msg["To"] = recipient
         msg["Subject"] = subject
         msg.set_content(body)
-        files, folder = fs.FileSystem.from_uri(self.folder)
-        files.create_dir(folder, recursive=True)
+        if self.place is None:
+            files, folder = fs.FileSystem.from_uri(self.folder)
+            files.create_dir(folder, recursive=True)
+            self.place = files, folder
+        files, folder = self.place
         with files.open_output_stream(f"{folder}/{uuid.uuid4().hex}.eml") as out:
             out.write(bytes(msg))
 
@@ -80,6 +84,7 @@ def deliver_alerts(outbox: DataFrame, send: Callable[[str, str, str, str], None]
 
     ``send(sender, recipient, subject, body)`` runs on the executors and must be
     picklable.  A failure is recorded in the receipt instead of failing the job.
+    Alerts are dealt evenly to all cores, since sending takes far longer than reading.
     """
 
     ship_with_tasks()
@@ -98,4 +103,6 @@ def deliver_alerts(outbox: DataFrame, send: Callable[[str, str, str, str], None]
             yield pd.DataFrame({"sender": pdf["sender"], "recipient": pdf["recipient"],
                                 "subject": pdf["subject"], "delivered": delivered, "error": errors})
 
-    return outbox.select("sender", "recipient", "subject", "body").mapInPandas(run, RECEIPT_SCHEMA)
+    alerts = outbox.select("sender", "recipient", "subject", "body")
+    parts = max(alerts.rdd.getNumPartitions(), alerts.sparkSession.sparkContext.defaultParallelism)
+    return alerts.repartition(parts).mapInPandas(run, RECEIPT_SCHEMA)

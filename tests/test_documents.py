@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope.operators.detect import threshold_anomalies
 from logscope.operators.documents import anomaly_documents, bulk_index_lines, render_alerts, with_log_time
+from logscope.sinks.outbox import deliver_alerts
 
 
 def _records(spark, rows):
@@ -83,3 +84,11 @@ def test_documents_and_bulk_lines(spark):
     body = json.loads(lines[1]["value"])
     assert list(body) == docs.columns
     assert body["logDateTime"] == "2024-02-14T21:05:09" and body["referrer"] is None
+
+
+def test_alerts_of_one_file_are_sent_by_all_cores(spark):
+    alerts = spark.range(40).selectExpr("'a@example.com' AS sender", "'b@example.com' AS recipient", "'s' AS subject",
+                                        "cast(id AS string) AS body").coalesce(1)
+    receipts = deliver_alerts(alerts, lambda *alert: None)
+    assert receipts.select(F.spark_partition_id()).distinct().count() > 1
+    assert receipts.filter("delivered").count() == 40
