@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logscope.schema import RECORD_COLUMNS
-from logscope.sources.tables import spread
 from logscope.workers import ship_with_tasks
 
 FEATURES = ("status", "bytes", "responseTime")
@@ -141,7 +140,7 @@ def fit_kmeans(records: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
     """
     ship_with_tasks()
     doubles = records.filter(complete()).select(*[F.col(c).cast("double").alias(c) for c in FEATURES])
-    points = spread(doubles).select(F.lit(-1.0).alias("cluster"), F.lit(1.0).alias("n"), *FEATURES).persist()
+    points = doubles.select(F.lit(-1.0).alias("cluster"), F.lit(1.0).alias("n"), *FEATURES).persist()
     try:
         if points.isEmpty():
             return None

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from logscope.operators import clustering as km
 from logscope.plans import clusters
@@ -136,3 +138,11 @@ def test_border_records_alone_settle_the_centroids(spark, monkeypatch):
     assert np.allclose(got.centres, want) and got.records.sum() == len(pts)
     monkeypatch.setattr(km, "NEAR_ROWS", 0)
     assert np.allclose(km._converge(points, pts[:3], 1e-4).centres, want)
+
+
+def test_fit_ends_where_plain_iterations_end(spark, sf0001):
+    records = spark.read.parquet(f"{sf0001}/access_records.parquet")
+    complete = records.filter(km.complete()).selectExpr(*[f"double({c}) AS {c}" for c in km.FEATURES])
+    vectors = VectorAssembler(inputCols=list(km.FEATURES), outputCol="features").transform(complete)
+    plain = KMeans(k=10, seed=1, maxIter=1000, tol=1e-4, initSteps=5).fit(vectors).clusterCenters()
+    assert np.allclose(km.fit_kmeans(records, restarts=1).clusterCenters(), plain)
