@@ -1,5 +1,7 @@
+import gc
 import math
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -101,6 +103,32 @@ def test_toxic_words_are_learned(spark, odd_docs, no_docs):
     assert toxicity.drop_toxic(odd_docs, labels, F.lit(False)).columns == odd_docs.columns
 
 
+def test_every_labelled_text_is_learned(spark, monkeypatch):
+    rng = random.Random(8)
+    # Invented texts with made-up insults; the clean ones alone are more than 3,000.
+    bad = ["grobnik", "schmutzfink", "zankhals", "plumpsack", "quengler", "wirrkopf"]
+    rows = [(i, invented_text(rng, 12, [bad[i // 10 % 6]] * 2 if i % 10 == 0 else ()), int(i % 10 == 0)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned_from = []
+    train = toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda labelled: learned_from.append(labelled.count()) or train(labelled))
+    monkeypatch.setattr(toxicity, "LEARNER_TEXTS", 1500)  # several learners, whose moves are joined
+    got = toxicity.score_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), F.col("doc_id") >= 3800).filter("held_out").collect()
+    assert learned_from == [3800]
+    assert np.mean([r.predicted == (r.doc_id % 10 == 0) for r in got]) > 0.95
+
+
+def test_words_of_scored_texts_are_let_go():
+    word = b"kalomine-" * 3
+    gc.disable()
+    try:
+        before = sys.getrefcount(word)
+        toxicity.numbered([[word, b"ruta"], [word]])
+        assert sys.getrefcount(word) == before
+    finally:
+        gc.enable()
+
+
 def test_thresholds_follow_the_share_of_toxic_texts():
     # Invented scores: one clean text in ten scores above the weaker half of the toxic ones.
     logits = np.array([-3.0] * 90 + [1.5] * 10 + [1.0] * 50 + [3.0] * 50)
