@@ -86,3 +86,18 @@ def test_sequences_follow_the_target_shares():
     for upto in range(4, 23):  # all sequences so far, not just the last ones
         of_b = sum(r[2] for r in packer.rows if r[0] >= 100 and r[5] <= upto)
         assert abs(of_b - 25 * (upto + 1)) <= 30
+
+
+def test_plain_words_are_encoded_without_searching_them():
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    searched, search = [], words.full
+
+    class Search:
+        def encode_batch_fast(self, texts, **options):
+            searched.extend(texts)
+            return search.encode_batch_fast(texts, **options)
+    words.full = Search()
+    texts = ["plain words, éclair! plain", "İ", "İ{ İ"]  # the last letter is two signs in lower case
+    want = [np.array(i.ids, "<u4").tobytes() for i in search.encode_batch(texts, add_special_tokens=False)]
+    assert [words.ids([t])[0] for t in texts] == want
+    assert sorted(searched) == ["!", ",", "İ", "İ{"]
