@@ -38,6 +38,17 @@ def test_spelling_is_a_distribution():
     assert ends.sum() + 10 ** model.log10([b""])[0] < 1
 
 
+def test_frequent_words_have_short_codes():
+    rng = random.Random(9)
+    words = invented_text(rng, 5000).encode().split()
+    book = context_mixing.make_codebook(dict(Counter(words)), others=100, texts=10)
+    assert (0.5 ** book.lengths).sum() == pytest.approx(1)
+    text = b" ".join(words)
+    assert book.lengths[book.symbols([text])[0]].sum() < len(text) * 8 / 4
+    new = [b"", b"kalox", b"kalo x", b"xkalo", b"kal", b"kalka lo", b"kal kalo"]
+    assert len({tuple(s) for s in book.symbols(new)}) == len(new)
+
+
 def test_word_order_and_repeated_phrases_count(spark):
     rng = random.Random(6)
     cycle = "kalo mine ruta sove lomi neru taso veka".split()
